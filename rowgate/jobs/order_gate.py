@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.operators import drift, gate, metrics
+from rowgate.operators import gate, metrics
+from rowgate.plans.stages import schema_checks_for
 from rowgate.presets import orders as P
 from rowgate.sources.tables import Warehouse, job_root, read_input
 
@@ -27,19 +28,6 @@ def tagged_from_feed(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
     return P.tag(silver_from_feed(spark, tables_dir, run_ts))
 
 
-def schema_checks_for(bronze: DataFrame, silver: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Bronze against the raw contract, then silver against the typed contract, stacked."""
-    return drift.drift_checks(
-        bronze.sparkSession,
-        [
-            (drift.schema_types(bronze), P.ORDER_CONTRACT.raw_schema()),
-            (drift.schema_types(silver), P.ORDER_CONTRACT.typed_schema()),
-        ],
-        run_ts,
-        ignore=P.DRIFT_IGNORE,
-    )
-
-
 def _warehouse(spark: SparkSession, job: str, tables_dir: str) -> Warehouse:
     return Warehouse(spark, job_root(spark, job, tables_dir))
 

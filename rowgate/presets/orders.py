@@ -100,9 +100,14 @@ def add_lineage(raw: DataFrame, run_ts: dt.datetime, source_file: Column | None
     )
 
 
-def standardize(bronze: DataFrame) -> DataFrame:
-    """Bronze to silver: conform to the typed contract, then flag every copy of a repeated order id."""
-    return flag_duplicates(conform_columns(bronze, ORDER_CONTRACT), [KEY], DUPLICATE_FLAG)
+def standardize(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze to silver: conform to the typed contract, then flag every copy of a repeated order id.
+
+    ``keep`` names further bronze columns to carry after the lineage columns,
+    for reports that need them (such as the landing time).
+    """
+    contract = ORDER_CONTRACT if not keep else Contract(ORDER_CONTRACT.fields, ORDER_CONTRACT.carry + tuple(keep))
+    return flag_duplicates(conform_columns(bronze, contract), [KEY], DUPLICATE_FLAG)
 
 
 def tag(silver: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,8 +88,8 @@ class Warehouse:
         else:
             writer.save(self.path(name))
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Read the stored dataset ``name``."""
+    def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
+        """Read the stored dataset ``name``; with ``schema``, an empty dataset reads as no rows."""
         reader = self.spark.read.format(self.fmt)
         if schema:
             reader = reader.schema(schema)
