@@ -11,8 +11,11 @@ from contextlib import contextmanager
 from typing import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowgate.plans import stages as S
+from rowgate.presets import orders as P
+from rowgate.sources.json_lines import read_json_files
 from rowgate.sources.tables import Warehouse
 
 
@@ -31,6 +34,11 @@ def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
         spark.conf.set("spark.sql.caseSensitive", previous)
 
 
+def json_files_bronze(spark: SparkSession, path: str, run_ts: dt.datetime) -> DataFrame:
+    """Bronze from JSON Lines files: inferred schema, malformed lines kept, lineage columns added."""
+    return P.add_lineage(read_json_files(spark, path), run_ts, F.col("_source_file"))
+
+
 def run_one_shot(wh: Warehouse, bronze: DataFrame, run_id: str, run_ts: dt.datetime) -> None:
     """Store bronze, silver, schema checks, passed, quarantine, metrics and both gold tables."""
     S.run_bronze(wh, bronze, run_id)
