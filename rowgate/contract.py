@@ -13,6 +13,23 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import Column
+from pyspark.sql import types as T
+
+# Spark short type names a contract may use, with their Spark types.
+SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def struct_of(columns: list[tuple[str, str]]) -> T.StructType:
+    """A StructType from (name, short type name) pairs, built without a Spark session."""
+    return T.StructType([T.StructField(name, SIMPLE_TYPES[dtype], True) for name, dtype in columns])
 
 
 @dataclass(frozen=True)
@@ -51,6 +68,10 @@ class Contract:
         """Column name to typed type name, in contract order."""
         return {f.name: f.type for f in self.fields}
 
+    def struct(self, typed: bool = True) -> T.StructType:
+        """The contract's fields as a StructType, typed or raw."""
+        return struct_of([(f.name, f.type if typed else f.raw_type) for f in self.fields])
+
     def ddl(self, typed: bool = True) -> str:
         """The contract as a DDL schema string."""
         return ", ".join(

@@ -184,7 +184,7 @@ def watermark_daily_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- JSON lines with a declared schema
 
-RAW_CONTRACT_SCHEMA = StructType.fromDDL(P.ORDER_CONTRACT.ddl(typed=False))
+RAW_CONTRACT_SCHEMA = P.ORDER_CONTRACT.struct(typed=False)
 
 
 def _fits(kind, raw_type: str):
