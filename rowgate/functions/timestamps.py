@@ -33,15 +33,22 @@ def parse_iso_timestamp(text: Column) -> Column:
     """
     s = F.trim(text)
     ok = s.rlike(ISO_TIMESTAMP_PATTERN)
-    date = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 1)
-    hm = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 2)
-    sec = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 3)
-    zone = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 4)
+    # Once the shape is validated, the parts sit at known positions, so the
+    # canonical text is cut out with plain substring operations (one regular
+    # expression per row in all).
+    n = F.length(s)
+    has_time = n > F.lit(10)
+    zone = (
+        F.when(s.endswith("Z"), F.lit("Z"))
+        .when(has_time & F.substring(s, -6, 1).isin("+", "-"), F.substring(s, -6, 6))
+        .otherwise(F.lit(""))
+    )
+    time = F.when(has_time, s.substr(F.lit(12), n - F.lit(11) - F.length(zone)))
     canonical = F.concat(
-        date,
+        F.substring(s, 1, 10),
         F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
+        F.coalesce(time, F.lit("00:00")),
+        F.when(F.coalesce(F.length(time), F.lit(5)) == 5, F.lit(":00")).otherwise(F.lit("")),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
     return F.when(ok, canonical.try_cast("timestamp"))
