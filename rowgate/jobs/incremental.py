@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,20 @@ def append_bronze_batches(spark: SparkSession, tables_dir: str, offers: int = 2)
 def incremental_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the daily volume table batch by batch, reworking only the order dates a batch touches."""
     feed = read_input(spark, tables_dir, FEED)
-    wh = Warehouse(spark, job_root(spark, "incremental_daily_volume", tables_dir))
+    root = job_root(spark, "incremental_daily_volume", tables_dir)
+    # Each run keeps its state in a folder of its own, so no earlier state is mixed in.
+    wh = Warehouse(spark, f"{root}/run-{uuid.uuid4().hex[:12]}")
+
+    def conform(batch: DataFrame) -> DataFrame:
+        return conform_columns(P.add_lineage(batch, P.DEFAULT_RUN_TS), P.ORDER_CONTRACT)
+
+    def tag(silver: DataFrame) -> DataFrame:
+        return tag_rows(silver, P.ORDER_RULES, {"order_amount": P.order_amount()})
+
+    state = INC.IncrementalDaily(wh, conform, tag)
     previous = None
-    name = None
     for day in INC.landing_dates(feed):
-        so_far = feed.filter(INC.landed_before(day))
-        batch = feed.filter(INC.batch_filter(day))
-        dates = INC.touched_dates(so_far, batch)
-        updated = INC.rework_daily(previous, P.add_lineage(so_far, P.DEFAULT_RUN_TS), dates)
-        name = f"daily_after/{day.isoformat()}"
-        wh.write(updated, name)
-        previous = wh.read(name)
+        previous = state.add_batch(day, feed.filter(INC.batch_filter(day))) or previous
     if previous is None:
         return spark.createDataFrame([], "order_date date, order_count bigint, gross_revenue double, active_customers bigint")
     wh.write(previous, P.GOLD_DAILY)

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.timestamps import at_utc_midnight, parse_iso_timestamp, utc_date
+from rowgate.functions.timestamps import at_utc_midnight, utc_date
 from rowgate.operators.aggregates import daily_volume
 from rowgate.operators.gate import passed_rows
 from rowgate.presets import orders as P
@@ -35,12 +35,6 @@ def batch_filter(day: dt.date, landed: str = "landed_at") -> Column:
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
-def landed_before(day: dt.date, landed: str = "landed_at") -> Column:
-    """Rows landed before the end of ``day`` (UTC)."""
-    end = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
-    return F.col(landed) < F.lit(end)
-
-
 # ---------------------------------------------------------------- append-style bronze
 
 LEDGER = "_loaded_files"
@@ -125,32 +119,73 @@ def read_bronze(wh: Warehouse, bronze: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental daily volume
 
 
-def touched_dates(so_far: DataFrame, batch: DataFrame, key: str = "order_id", ts: str = "order_ts") -> DataFrame:
-    """Order dates whose daily figures a batch can change.
+class IncrementalDaily:
+    """Daily order volume maintained batch by batch from stored state.
 
-    Those are the order dates of the batch's rows and of earlier rows that
-    share an order id with the batch (they may have become duplicates).
-    """
-    order_date = utc_date(parse_iso_timestamp(F.col(ts))).alias("order_date")
-    batch_ids = batch.select(key).filter(F.col(key).isNotNull()).distinct()
-    earlier = so_far.join(batch_ids, on=key, how="left_semi")
-    return batch.select(order_date).unionByName(earlier.select(order_date)).filter(F.col("order_date").isNotNull()).distinct()
+    State kept in the warehouse:
 
+    - ``daily_rows``: conformed rows (without duplicate flags) that have an
+      order date, partitioned by order date and appended per batch;
+    - ``id_counts_<slot>``: rows per order id over everything landed so far
+      (NULL ids are one key), rewritten per batch into alternating slots;
+    - ``daily_after/<date>``: the daily table after each batch.
 
-def rework_daily(previous: DataFrame | None, so_far_bronze: DataFrame, dates: DataFrame) -> DataFrame:
-    """The daily table after a batch: untouched dates kept, touched dates recomputed from all rows so far.
-
-    Duplicate flags are judged over every row landed so far; only rows of
-    the touched dates are aggregated.  The daily table holds one row per date,
-    so carrying the untouched rows forward is small whatever the data size.
+    A batch touches the order dates of its own rows and the dates of earlier
+    rows whose id was carried exactly once before the batch and now repeats
+    (their rows turn into duplicates).  Only those date partitions are read
+    back, tagged with flags from the id counts and re-aggregated; the other
+    dates are carried forward from the previous daily table (one row per date).
     """
-    silver = P.standardize(so_far_bronze)
-    touched = silver.join(F.broadcast(dates.withColumnRenamed("order_date", "_d")), utc_date(F.col("order_ts")) == F.col("_d"), "left_semi")
-    fresh = daily_volume(passed_rows(P.tag(touched)), key_is_unique=True)
-    if previous is None:
-        return fresh
-    kept = previous.join(F.broadcast(dates), on="order_date", how="left_anti")
-    return kept.unionByName(fresh)
+
+    def __init__(self, wh: Warehouse, contract_rows, rules_tag) -> None:
+        self.wh = wh
+        self.conform = contract_rows
+        self.tag = rules_tag
+        self.slot = 0
+        self.previous: DataFrame | None = None
+        self.started = False
+
+    def _counts(self) -> DataFrame | None:
+        return self.wh.read(f"id_counts_{self.slot}") if self.started else None
+
+    def add_batch(self, day: dt.date, batch: DataFrame) -> DataFrame:
+        spark = self.wh.spark
+        silver = self.conform(batch).withColumn("order_date", utc_date(F.col("order_ts")))
+        batch_counts = silver.groupBy(P.KEY).agg(F.count(F.lit(1)).alias("rows"))
+        old = self._counts()
+        if old is None:
+            merged = batch_counts
+            turned = batch_counts.limit(0).select(P.KEY)
+        else:
+            merged = old.unionByName(batch_counts).groupBy(P.KEY).agg(F.sum("rows").alias("rows"))
+            turned = old.filter(F.col("rows") == 1).join(batch_counts, old[P.KEY].eqNullSafe(batch_counts[P.KEY]), "left_semi").select(P.KEY)
+        next_slot = 1 - self.slot if self.started else 0
+        self.wh.write(merged, f"id_counts_{next_slot}")
+
+        # Rows breaking a rule other than uniqueness can never pass, so only the
+        # rest is kept for re-aggregation.
+        clean = self.tag(silver.withColumn(P.DUPLICATE_FLAG, F.lit(False)))
+        dated = passed_rows(clean.filter(F.col("order_date").isNotNull())).select(*silver.columns)
+        touched = silver.select("order_date")
+        if self.started:
+            stored = self.wh.read("daily_rows").select(P.KEY, "order_date")
+            earlier = stored.join(turned, stored[P.KEY].eqNullSafe(turned[P.KEY]), "left_semi").select("order_date")
+            touched = touched.unionByName(earlier)
+        self.wh.write(dated, "daily_rows", partition_by=["order_date"], mode="append")
+        self.slot, self.started = next_slot, True
+
+        # The touched dates are one row per date; joining on the partition column
+        # lets the scan skip every other date partition.
+        touched = F.broadcast(touched.filter(F.col("order_date").isNotNull()).distinct())
+        counts = self.wh.read(f"id_counts_{self.slot}").select(F.col(P.KEY).alias("_k"), (F.col("rows") > 1).alias(P.DUPLICATE_FLAG))
+        rows = self.wh.read("daily_rows").join(touched, on="order_date", how="left_semi")
+        flagged = rows.join(counts, rows[P.KEY].eqNullSafe(counts["_k"]), "left").drop("_k")
+        fresh = daily_volume(passed_rows(self.tag(flagged.drop("order_date"))), key_is_unique=True)
+        updated = fresh if self.previous is None else self.previous.join(touched, on="order_date", how="left_anti").unionByName(fresh)
+        name = f"daily_after/{day.isoformat()}"
+        self.wh.write(updated, name)
+        self.previous = self.wh.read(name)
+        return self.previous
 
 
 # ---------------------------------------------------------------- current state
