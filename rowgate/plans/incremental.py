@@ -149,7 +149,7 @@ class IncrementalDaily:
         return self.wh.read(f"id_counts_{self.slot}") if self.started else None
 
     def add_batch(self, day: dt.date, batch: DataFrame) -> DataFrame:
-        spark = self.wh.spark
+        """Fold one landing batch into the state; returns the stored daily table after it."""
         silver = self.conform(batch).withColumn("order_date", utc_date(F.col("order_ts")))
         batch_counts = silver.groupBy(P.KEY).agg(F.count(F.lit(1)).alias("rows"))
         old = self._counts()
@@ -168,17 +168,18 @@ class IncrementalDaily:
         dated = passed_rows(clean.filter(F.col("order_date").isNotNull())).select(*silver.columns)
         touched = silver.select("order_date")
         if self.started:
-            stored = self.wh.read("daily_rows").select(P.KEY, "order_date")
+            stored = self.wh.read("daily_rows", schema=self.rows_schema).select(P.KEY, "order_date")
             earlier = stored.join(turned, stored[P.KEY].eqNullSafe(turned[P.KEY]), "left_semi").select("order_date")
             touched = touched.unionByName(earlier)
         self.wh.write(dated, "daily_rows", partition_by=["order_date"], mode="append")
+        self.rows_schema = dated.schema
         self.slot, self.started = next_slot, True
 
         # The touched dates are one row per date; joining on the partition column
         # lets the scan skip every other date partition.
         touched = F.broadcast(touched.filter(F.col("order_date").isNotNull()).distinct())
         counts = self.wh.read(f"id_counts_{self.slot}").select(F.col(P.KEY).alias("_k"), (F.col("rows") > 1).alias(P.DUPLICATE_FLAG))
-        rows = self.wh.read("daily_rows").join(touched, on="order_date", how="left_semi")
+        rows = self.wh.read("daily_rows", schema=self.rows_schema).join(touched, on="order_date", how="left_semi")
         flagged = rows.join(counts, rows[P.KEY].eqNullSafe(counts["_k"]), "left").drop("_k")
         fresh = daily_volume(passed_rows(self.tag(flagged.drop("order_date"))), key_is_unique=True)
         updated = fresh if self.previous is None else self.previous.join(touched, on="order_date", how="left_anti").unionByName(fresh)
