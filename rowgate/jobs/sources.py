@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowgate.jobs.gold import passed_from_feed
 from rowgate.jobs.json_channel import tagged_web_orders
+from rowgate.jobs.order_gate import tagged_from_feed
 from rowgate.operators.aggregates import daily_volume
 from rowgate.operators.gate import gate_summary, passed_rows
 from rowgate.presets import events as EV
@@ -60,3 +61,39 @@ def lineitem_contract_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def events_contract_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per rule of the event contract on the shared events table."""
     return gate_summary(EV.tag(read_input(spark, tables_dir, "events")), EV.EVENT_CODES)
+
+
+def channel_region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved orders, units and net revenue per channel and region, each channel gated on its own."""
+    channels = {
+        "orders": passed_from_feed(spark, tables_dir),
+        "web": passed_rows(tagged_web_orders(spark, tables_dir)),
+        "invoices": passed_rows(_tagged_invoices(spark, tables_dir)),
+    }
+    out = None
+    for name, rows in channels.items():
+        one = rows.select(F.lit(name).alias("channel"), "region", "order_id", "quantity", "order_amount")
+        out = one if out is None else out.unionByName(one)
+    return out.groupBy("channel", "region").agg(
+        F.count("order_id").cast("long").alias("order_count"),
+        F.sum(F.col("quantity").cast("long")).alias("units_sold"),
+        F.round(F.sum("order_amount"), 2).alias("gross_revenue"),
+    )
+
+
+def pass_rate_by_schema_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate results per producer schema version of the landed files (NULL for unlisted files).
+
+    The manifest holds one row per file, so the join adds one small side to
+    the tagged rows; the aggregate is per version.
+    """
+    manifest = read_input(spark, tables_dir, "file_manifest").select(
+        F.col("source_file").alias("_source_file"), "schema_version"
+    )
+    tagged = tagged_from_feed(spark, tables_dir).join(manifest, on="_source_file", how="left")
+    return tagged.groupBy("schema_version").agg(
+        F.count_distinct("_source_file").cast("long").alias("files"),
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(F.col("quality_status") == "FAIL").cast("long").alias("failed_rows"),
+        (F.count_if(F.col("quality_status") == "PASS") / F.count(F.lit(1))).alias("pass_rate"),
+    )
