@@ -1,9 +1,9 @@
 """The order preset: contracts, rules and table names of the order quality flow.
 
-This is the only module that names order columns.  The values reproduce the
-established behaviour of the order pipeline, including its deliberate
-leniencies: a NULL status passes, stored text is never trimmed, and an absent
-or unparsable discount becomes 0.0.
+This is the only module that names order columns.  The preset is deliberately
+lenient in places: a NULL status passes, stored text is never trimmed, and an
+absent or unparsable discount becomes 0.0.  Every copy of a repeated order id
+fails, the first included.
 """
 
 from __future__ import annotations
