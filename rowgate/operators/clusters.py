@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -86,8 +87,22 @@ def near_duplicate_clusters(
     gap_seconds: int,
     wh: Warehouse,
 ) -> DataFrame:
-    """One row per id in a cluster of two or more ids: the id, the cluster's least id, the cluster size."""
-    labels = connected_ids(linked_runs(rows, key, match, ts, gap_seconds), wh)
+    """One row per id in a cluster of two or more ids: the id, the cluster's least id, the cluster size.
+
+    Only runs holding two or more distinct ids can join ids together, so the
+    graph is cut down to those runs before the iterations; an id whose runs
+    all hold it alone is a cluster of one and is not reported.
+    """
+    # The narrow (id, match columns, time) rows feed both the bucket aggregate
+    # and the join back to buckets; keeping them (memory, then disk) saves a
+    # second scan and parse of the input.  They are dropped once the edges are stored.
+    narrow = rows.select(key, *match, ts).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = linked_runs(narrow, key, match, ts, gap_seconds)
+    shared = edges.groupBy("_run").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") >= 2).select("_run")
+    try:
+        labels = connected_ids(edges.join(shared, on="_run", how="left_semi"), wh)
+    finally:
+        narrow.unpersist()
     sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("cluster_size")).filter(F.col("cluster_size") >= 2)
     return labels.join(sizes, on="_label").select(
         F.col("_id").alias(key),
