@@ -77,13 +77,3 @@ class Contract:
         return ", ".join(
             f"`{f.name}` {f.type if typed else f.raw_type}" for f in self.fields
         )
-
-    def with_overrides(self, **raw_types: str) -> "Contract":
-        """A copy whose raw types are replaced for the named fields."""
-        return Contract(
-            tuple(
-                Field(f.name, raw_types.get(f.name, f.raw_type), f.type, f.required, f.normalize, f.default)
-                for f in self.fields
-            ),
-            self.carry,
-        )

@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 from rowgate.functions.text import is_blank_whitespace
 from rowgate.functions.timestamps import utc_iso_text
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
-
 def _profile_exprs(i: int, f: T.StructField) -> list[Column]:
     c = F.col(f"`{f.name}`")
     dtype = f.dataType
