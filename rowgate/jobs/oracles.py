@@ -21,15 +21,18 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
+def shared_sql(name: str) -> str:
+    """The shared CTEs of ``sql/<name>.sql``, for SQL that continues them."""
+    return _strip_comments(_text(name))
+
+
 def oracle_sql_for(name: str) -> str:
     """The complete reference SQL of one job."""
     body = _text(name)
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- uses:"):
         shared = first.split(":", 1)[1].strip()
-        rest = _strip_comments(body).lstrip()
-        joiner = "\n" if rest.startswith(",") else "\n"
-        return _strip_comments(_text(shared)) + joiner + rest
+        return shared_sql(shared) + "\n" + _strip_comments(body).lstrip()
     return _strip_comments(body)
 
 

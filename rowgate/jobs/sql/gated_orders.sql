@@ -24,6 +24,7 @@ silver AS (
     coalesce(discount_amount, 0.0) AS discount_amount,
     upper(status) AS status,
     source_file AS _source_file,
+    line_no,
     landed_at,
     COUNT(*) OVER (PARTITION BY order_id) > 1 AS is_duplicate_order_id
   FROM parsed

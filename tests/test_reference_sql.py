@@ -17,6 +17,7 @@ JOB_MODULES = [
     "rowgate.jobs.corrections",
     "rowgate.jobs.json_channel",
     "rowgate.jobs.staged",
+    "rowgate.jobs.incremental",
 ]
 
 
