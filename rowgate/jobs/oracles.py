@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED = {"gated_orders", "gated_invoices"}
+SHARED = {"gated_orders", "gated_invoices", "scanned_web"}
 
 
 def _text(name: str) -> str:
