@@ -33,10 +33,16 @@ def tag_rows(
     status_column: str = "quality_status",
 ) -> DataFrame:
     """Append reason codes, PASS/FAIL status and any derived columns (such as an amount)."""
-    tagged = df.withColumn(codes_column, reason_codes_column(rules))
-    tagged = tagged.withColumn(
-        status_column,
-        F.when(F.size(codes_column) == 0, F.lit(PASS)).otherwise(F.lit(FAIL)),
+    # The status is decided from the predicates themselves rather than from the
+    # size of the code array, so the array is built once per row.
+    broken = F.lit(False)
+    for r in rules:
+        broken = broken | F.coalesce(r.violation, F.lit(False))
+    tagged = df.withColumns(
+        {
+            codes_column: reason_codes_column(rules),
+            status_column: F.when(broken, F.lit(FAIL)).otherwise(F.lit(PASS)),
+        }
     )
     for name, expr in (derived or {}).items():
         tagged = tagged.withColumn(name, expr)
