@@ -109,3 +109,37 @@ def test_heavy_customers(spark, small_tables):
     assert {c for c, k in exact.items() if k >= 0.01 * n} <= set(got)
     assert all(exact[c] >= 0.009 * n and abs(est - exact[c]) <= 0.001 * n for c, est in got.items())
     assert "CU-00077777" in got
+
+
+def test_order_clusters_match_brute_force_on_the_tables(spark, small_tables, odd_tables):
+    from comparison import duckdb_views
+    from rowgate.jobs.oracles import shared_sql
+
+    pairs_sql = shared_sql("gated_orders") + """
+    , r AS (SELECT order_id, customer_id, product_id, order_ts FROM silver
+            WHERE order_id IS NOT NULL AND trim(order_id) <> '' AND customer_id IS NOT NULL
+              AND product_id IS NOT NULL AND order_ts IS NOT NULL)
+    SELECT DISTINCT a.order_id, b.order_id FROM r a JOIN r b
+      ON a.customer_id = b.customer_id AND a.product_id = b.product_id AND a.order_id < b.order_id
+     AND abs(epoch_us(a.order_ts) - epoch_us(b.order_ts)) <= 600000000
+    """
+    for tables in (small_tables, odd_tables):
+        parent: dict[str, str] = {}
+
+        def find(x):
+            parent.setdefault(x, x)
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for a, b in duckdb_views(tables).execute(pairs_sql).fetchall():
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        groups = defaultdict(list)
+        for x in list(parent):
+            groups[find(x)].append(x)
+        expected = {i: (min(g), len(g)) for g in groups.values() if len(g) > 1 for i in g}
+        got = {r[0]: (r[1], r[2]) for r in insights.near_duplicate_order_clusters(spark, tables).collect()}
+        assert got == expected
