@@ -1,7 +1,7 @@
 """Reference SQL for the jobs, written for DuckDB over the input tables registered as views.
 
 Each ``sql/<job>.sql`` file states what the job of the same name returns.
-A file whose first line is ``-- uses: <name>`` continues the shared CTEs of
+A file whose first line is ``-- uses: <name>[, <name>]`` continues the shared CTEs of
 ``sql/<name>.sql`` (it starts with a further CTE or with the final SELECT).
 Shared CTE files themselves are not queries.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED = {"gated_orders", "gated_invoices", "scanned_web"}
+SHARED = {"gated_orders", "gated_invoices", "scanned_web", "order_schema_checks"}
 
 
 def _text(name: str) -> str:
@@ -31,8 +31,8 @@ def oracle_sql_for(name: str) -> str:
     body = _text(name)
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- uses:"):
-        shared = first.split(":", 1)[1].strip()
-        return shared_sql(shared) + "\n" + _strip_comments(body).lstrip()
+        shared = [s.strip() for s in first.split(":", 1)[1].split(",")]
+        return "\n".join([*[shared_sql(s) for s in shared], _strip_comments(body).lstrip()])
     return _strip_comments(body)
 
 
