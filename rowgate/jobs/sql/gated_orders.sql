@@ -26,7 +26,9 @@ silver AS (
     source_file AS _source_file,
     line_no,
     landed_at,
-    COUNT(*) OVER (PARTITION BY order_id) > 1 AS is_duplicate_order_id
+    promo_code,
+    COUNT(*) OVER (PARTITION BY order_id) > 1 AS is_duplicate_order_id,
+    COUNT(*) OVER (PARTITION BY epoch_us(landed_at) // 86400000000, order_id) > 1 AS duplicate_in_landing_day
   FROM parsed
 ),
 tagged0 AS (
