@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED = {"gated_orders", "gated_invoices", "scanned_web", "order_schema_checks"}
+SHARED = {"gated_orders", "gated_invoices", "scanned_web", "gated_web", "order_schema_checks"}
 
 
 def _text(name: str) -> str:
@@ -31,8 +31,10 @@ def oracle_sql_for(name: str) -> str:
     body = _text(name)
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- uses:"):
-        shared = [s.strip() for s in first.split(":", 1)[1].split(",")]
-        return "\n".join([*[shared_sql(s) for s in shared], _strip_comments(body).lstrip()])
+        shared = [shared_sql(s.strip()).lstrip() for s in first.split(":", 1)[1].split(",")]
+        # A later shared file that opens its own WITH continues the earlier ones.
+        shared = [shared[0], *[", " + s[len("WITH"):].lstrip() if s.startswith("WITH") else s for s in shared[1:]]]
+        return "\n".join([*shared, _strip_comments(body).lstrip()])
     return _strip_comments(body)
 
 

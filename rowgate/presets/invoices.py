@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.timestamps import parse_iso_timestamp
 from rowgate.operators.duplicates import flag_duplicates
 from rowgate.presets import orders as P
 
@@ -22,12 +21,15 @@ _INVOICE_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
 def invoice_time(text: Column) -> Column:
-    """Read ``M/D/YYYY H:MM`` as a UTC timestamp; other text or an impossible date is NULL."""
-    def part(i: int, width: int) -> Column:
-        return F.lpad(F.regexp_extract(text, _INVOICE_DATE, i), width, "0")
-
-    iso = F.concat(part(3, 4), F.lit("-"), part(1, 2), F.lit("-"), part(2, 2), F.lit("T"), part(4, 2), F.lit(":"), part(5, 2), F.lit("Z"))
-    return F.when(text.rlike(_INVOICE_DATE), parse_iso_timestamp(iso))
+    """Read ``M/D/YYYY H:MM`` as a UTC timestamp; other text or an impossible date is NULL.
+
+    An explicit ``+0000`` offset is appended before parsing, so the result
+    does not depend on the session time zone.
+    """
+    return F.when(
+        text.rlike(_INVOICE_DATE),
+        F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("M/d/yyyy H:mm Z")),
+    )
 
 
 def map_invoice_lines(lines: DataFrame) -> DataFrame:
