@@ -80,3 +80,18 @@ def test_scan_schema_fields():
     assert [f.name for f in SCAN_SCHEMA.fields][:9] == [
         "order_id", "customer_id", "order_ts", "region", "product_id", "quantity", "unit_price", "discount_amount", "status",
     ]
+
+
+def test_inference_agrees_with_the_json_file_reader(spark, small_tables, odd_tables, tmp_path):
+    from rowgate.jobs.json_channel import infer_evolving_schema
+    from rowgate.plans.one_shot import case_sensitive_names
+
+    for i, tables in enumerate((small_tables, odd_tables)):
+        folder = str(tmp_path / f"lines{i}")
+        # The lines go to a text file so Spark's own JSON reader can infer a schema over them.
+        spark.read.parquet(f"{tables}/order_json_lines.parquet").select("body").write.text(folder)
+        with case_sensitive_names(spark):
+            by_reader = spark.read.option("samplingRatio", 1.0).json(folder).schema
+        with_reader = {f.name: f.dataType.simpleString() for f in by_reader.fields}
+        ours = {r["column_name"]: r["inferred_type"] for r in infer_evolving_schema(spark, tables).collect()}
+        assert ours == with_reader
