@@ -95,3 +95,20 @@ def test_inference_agrees_with_the_json_file_reader(spark, small_tables, odd_tab
         with_reader = {f.name: f.dataType.simpleString() for f in by_reader.fields}
         ours = {r["column_name"]: r["inferred_type"] for r in infer_evolving_schema(spark, tables).collect()}
         assert ours == with_reader
+
+
+def test_one_shot_json_run_agrees_with_the_web_gate(spark, small_tables):
+    from rowgate.jobs.json_channel import full_run_from_json, tagged_web_orders
+    from rowgate.operators.gate import failure_counts
+    from rowgate.presets import orders as P
+
+    metrics = {(r["check_type"], r["status"]): r for r in full_run_from_json(spark, small_tables).collect()}
+    counts = failure_counts(tagged_web_orders(spark, small_tables), P.ORDER_CODES).first()
+    assert metrics[("row_quality", "FAIL")]["records_checked"] == counts["records_checked"]
+    assert metrics[("row_quality", "FAIL")]["failure_count"] == counts["failed_rows"]
+    for i, code in enumerate(P.ORDER_CODES):
+        if counts[f"n_{i}"]:
+            assert metrics[(code, "FAIL")]["failure_count"] == counts[f"n_{i}"]
+    # Quoted quantities make the raw quantity column text; four fields lie outside the contract.
+    assert metrics[("schema_type_match", "FAIL")]["failure_count"] == 1
+    assert metrics[("schema_extra_column", "WARN")]["failure_count"] == 4
