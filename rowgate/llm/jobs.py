@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import exact, mixing, sharding
+from rowgate.llm import bpe, exact, mixing, sharding
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
+VOCABULARY = "byte_bpe_50k.json"
+
+
+def vocabulary_path() -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,3 +39,16 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     return sharding.shard_rows(docs, "doc_id", SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them."""
+    path = vocabulary_path()
+    encoded = read_input(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
+    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), path))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
