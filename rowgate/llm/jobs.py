@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import bpe, exact, mixing, sharding
+from rowgate.llm import bpe, exact, language_id, mixing, sharding
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
@@ -52,3 +52,32 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document from its text, its declared language and its source."""
+    docs = read_input(spark, tables_dir, "documents")
+    model = language_id.fit(docs, "text", "lang")
+    return language_id.identify(docs, model, "doc_id", "text", declared=F.col("lang"), host=F.col("source"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page from its text, markup, address, host and site.
+
+    The text model comes from the documents, so no page vouches for itself.
+    """
+    pages = read_input(spark, tables_dir, "pages")
+    url, html = F.col("url"), F.coalesce("html", F.lit(""))
+    host = F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
+    body = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    pages = pages.select("page_id", body.alias("text"), url, html.alias("html"), host.alias("host"))
+    return language_id.identify(
+        pages,
+        language_id.fit(read_input(spark, tables_dir, "documents"), "text", "lang"),
+        "page_id",
+        "text",
+        declared=F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]{2})", 1)),
+        address=F.lower(F.regexp_extract("url", r"(?i)://[^/?#]+/([a-z]{2})(?:[/?#]|$)", 1)),
+        host=F.col("host"),
+        site=F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1),
+    )
