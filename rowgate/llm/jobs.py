@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import bpe, exact, language_id, mixing, sharding
+from rowgate.llm import bpe, exact, language_id, minhash, mixing, sharding
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
@@ -81,3 +81,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         host=F.col("host"),
         site=F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return minhash.near_duplicates(read_input(spark, tables_dir, "documents"))
