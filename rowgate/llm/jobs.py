@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import bpe, exact, language_id, minhash, mixing, sharding
+from rowgate.llm import bpe, exact, language_id, minhash, mixing, sharding, vectors
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
@@ -86,3 +86,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return minhash.near_duplicates(read_input(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its links and its group of near duplicates of the same label."""
+    return vectors.near_duplicate_vectors(read_input(spark, tables_dir, "embeddings"))

@@ -134,17 +134,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     may be missed too, since it must meet that member as a centre.
     """
     rows = checkpointed(docs.select(F.col(key).alias("id"), features(F.col(text)).alias("found")).select("id", "found.*"))
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     # One member stands for all documents with the same set.
     same = ["n_shingles", "sum", "mixed_sum"]
     filled = rows.where("n_shingles > 0 and id is not null")
     sets = checkpointed(filled.groupBy(*same).agg(F.min("id").alias("id"), F.any_value("buckets").alias("buckets")))
+    # Only documents that share a bucket can be compared: from here on, the others' texts stay where they are.
+    members = sets.select("id", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+    members = checkpointed(members.join(shared, "bucket"))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    texts = checkpointed(texts.join(members.select("id").distinct(), "id", "left_semi"))
     groups = sets.select("id", F.col("id").alias("group"))
     compared = links = sets.select(F.col("id").alias("low"), F.col("id").alias("high")).limit(0)
     turn = 0
     while True:
-        members = sets.join(groups, "id").select("id", "group", F.explode("buckets").alias("bucket"))
-        pairs = checkpointed(_stars(members, turn).join(compared, ["low", "high"], "left_anti"))
+        pairs = checkpointed(_stars(members.join(groups, "id"), turn).join(compared, ["low", "high"], "left_anti"))
         new = checkpointed(_confirmed(pairs, texts))
         if new.isEmpty():
             break
