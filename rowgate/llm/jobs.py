@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import bpe, exact, language_id, minhash, mixing, sharding, vectors
+from rowgate.llm import bpe, exact, html_text, language_id, minhash, mixing, sharding, vectors
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
@@ -91,3 +91,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its links and its group of near duplicates of the same label."""
     return vectors.near_duplicate_vectors(read_input(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_texts(read_input(spark, tables_dir, "pages"))
