@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import bpe, exact, html_text, language_id, minhash, mixing, sharding, vectors
+from rowgate.llm import bpe, exact, html_text, language_id, line_dedup, minhash, mixing, sharding, vectors
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
@@ -96,3 +96,9 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.main_texts(read_input(spark, tables_dir, "pages"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that earlier ones hold already."""
+    docs = read_input(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)

@@ -3,13 +3,8 @@
 Every document's shingle hashes fall into equal bins of the hash range, and the
 least of each bin makes the signature.  An empty bin borrows from a filled one,
 which it seeks in an order of its own (optimal densification).  Documents that
-agree in a band of bins share a bucket.  In each bucket all are compared with
-one centre only, so candidates grow with the documents and not with the square
-of a group.  Candidates are confirmed on the full shingle sets.
-
-A bucket's members may be alike though one of them is unlike the centre.  So
-further turns take other centres, for buckets that still hold members of
-several groups, until a turn confirms no new link.
+agree in a band of bins share a bucket, whose members are compared in stars.
+Candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.components import components
 from rowgate.llm.shingles import mixed, shingle_sets
-from rowgate.llm.storage import checkpointed
+from rowgate.llm.stars import linked_groups
+from rowgate.llm.storage import broadcast_if_small, checkpointed
 
 BINS, BAND = 128, 4
 BIN_SHIFT = np.uint64(57)  # leaves 7 bits: BINS bins
@@ -95,24 +90,6 @@ def alike(left: Column, right: Column) -> Column:
     return compared(left, right)
 
 
-def _stars(members: DataFrame, turn: int) -> DataFrame:
-    """(low, high) pairs of different groups: each bucket's members with its centre of this turn.
-
-    On the first turn the smallest id is the centre, mostly the same one in all
-    buckets of a group.  Later each bucket draws its own, so the few members
-    that are left meet many others.
-    """
-    order = F.xxhash64(F.lit(turn), "bucket", "id") if turn else F.col("id")
-    centres = members.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), "id", "group")).alias("centre"),
-        F.min("group").alias("first"),
-        F.max("group").alias("last"),
-    )
-    centres = centres.where("first < last").select("bucket", F.col("centre.id").alias("centre"), F.col("centre.group").alias("of"))
-    pairs = members.join(centres, "bucket").where("group <> of")
-    return pairs.select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high")).distinct()
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The (low, high) pairs whose texts are alike."""
     lows = texts.select(F.col("id").alias("low"), F.col("text").alias("low_text"))
@@ -143,19 +120,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     members = checkpointed(members.join(shared, "bucket"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    texts = checkpointed(texts.join(members.select("id").distinct(), "id", "left_semi"))
-    groups = sets.select("id", F.col("id").alias("group"))
-    compared = links = sets.select(F.col("id").alias("low"), F.col("id").alias("high")).limit(0)
-    turn = 0
-    while True:
-        pairs = checkpointed(_stars(members.join(groups, "id"), turn).join(compared, ["low", "high"], "left_anti"))
-        new = checkpointed(_confirmed(pairs, texts))
-        if new.isEmpty():
-            break
-        compared, links, turn = compared.unionByName(pairs), links.unionByName(new), turn + 1
-        linked = components(links, "low", "high")
-        groups = sets.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("group"))
-    found = sets.join(groups, "id").select(*same, "group")
+    texts = checkpointed(texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi"))
+    groups = linked_groups(members, lambda pairs: _confirmed(pairs, texts))
+    found = sets.join(groups, "id", "left").select(*same, F.coalesce("group", "id").alias("group"))
     component = F.coalesce("group", "id")
     return rows.join(found, same, "left").select(
         F.col("id").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowgate.sources.tables import shared_root
 
@@ -17,3 +18,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(f"{shared_root(rows.sparkSession)}/checkpoints")
     return rows.checkpoint()
+
+
+#: Narrow rows that are sent to every executor at most.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, stored and marked for broadcast if there are few; else left for Spark to shuffle.  Narrow rows only."""
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
