@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.components import components
-from rowgate.llm.storage import checkpointed
+from rowgate.llm.storage import broadcast_if_small, checkpointed
 
 
 def _stars(members: DataFrame, turn: int) -> DataFrame:
@@ -32,6 +32,7 @@ def _stars(members: DataFrame, turn: int) -> DataFrame:
         F.max("group").alias("last"),
     )
     centres = centres.where("first < last").select("bucket", F.col("centre.id").alias("centre"), F.col("centre.group").alias("of"))
+    centres = broadcast_if_small(centres)  # spares a shuffle of all members
     pairs = members.join(centres, "bucket").where("group <> of")
     return pairs.select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high")).distinct()
 
@@ -42,7 +43,7 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     ``confirm`` gets (low, high) pairs and returns those that are links.
     """
     ids = members.select("id").distinct()
-    groups = ids.withColumn("group", F.col("id"))
+    groups = broadcast_if_small(ids.withColumn("group", F.col("id")))
     compared = links = ids.select(F.col("id").alias("low"), F.col("id").alias("high")).limit(0)
     turn = 0
     while True:
@@ -52,4 +53,5 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
             return groups
         compared, links, turn = compared.unionByName(pairs), links.unionByName(new), turn + 1
         linked = components(links, "low", "high")
-        groups = ids.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("group"))
+        joined = groups.select("id").join(linked, "id", "left")
+        groups = broadcast_if_small(joined.select("id", F.coalesce("component", "id").alias("group")))

@@ -21,7 +21,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 #: Narrow rows that are sent to every executor at most.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 300_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
