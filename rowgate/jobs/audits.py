@@ -165,13 +165,11 @@ def pass_rate_drop_alerts(spark: SparkSession, tables_dir: str, drop: float = 0.
         F.col("prev_landing_date").isNotNull() & (F.col("prev_pass_rate") - F.col("pass_rate") > F.lit(drop))
     ).withColumn("delta", F.col("pass_rate") - F.col("prev_pass_rate"))
     wh = Warehouse(spark, job_root(spark, "pass_rate_drop_alerts", tables_dir))
-    stamped = alerts.withColumn("pipeline_run_id", F.lit(P.DEFAULT_RUN_ID))
-    wh.write(stamped, "pass_rate_alerts", partition_by=["pipeline_run_id"], dynamic=True)
-    return (
-        wh.read("pass_rate_alerts", schema=stamped.schema)
-        .filter(F.col("pipeline_run_id") == P.DEFAULT_RUN_ID)
-        .select("landing_date", "prev_landing_date", "pass_rate", "prev_pass_rate", "delta")
-    )
+    # A run's own partition folder: replaced even when there is no alert.
+    partition = f"pass_rate_alerts/pipeline_run_id={P.DEFAULT_RUN_ID}"
+    alerts = alerts.select("landing_date", "prev_landing_date", "pass_rate", "prev_pass_rate", "delta")
+    wh.write(alerts, partition)
+    return wh.read(partition, schema=alerts.schema)
 
 
 def reason_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowgate.jobs.order_gate import tagged_from_feed
 from rowgate.operators import aggregates as A
@@ -19,14 +20,14 @@ def daily_order_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store and return daily orders, net revenue and active customers by UTC order date."""
     wh = Warehouse(spark, job_root(spark, "daily_order_volume", tables_dir))
     wh.write(A.daily_volume(passed_from_feed(spark, tables_dir), key_is_unique=True), P.GOLD_DAILY)
-    return wh.read(P.GOLD_DAILY)
+    return wh.read(P.GOLD_DAILY).orderBy("order_date")
 
 
 def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store and return orders, units and net revenue per region, highest revenue first."""
     wh = Warehouse(spark, job_root(spark, "revenue_by_region", tables_dir))
     wh.write(A.revenue_by_dimension(passed_from_feed(spark, tables_dir), key_is_unique=True), P.GOLD_REGION)
-    return wh.read(P.GOLD_REGION)
+    return wh.read(P.GOLD_REGION).orderBy(F.desc("gross_revenue"))
 
 
 def region_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

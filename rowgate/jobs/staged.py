@@ -1,8 +1,7 @@
 """Jobs of the staged order flow over the landed order feed, and the SQL reports over its tables.
 
-All stage jobs share one warehouse per input folder.  A stage job first
-resumes any earlier stage not yet complete for the run id (each stage reads
-only the stored tables of the previous one), then runs its own stage.
+All stage jobs share one warehouse per input folder.  A stage job runs all
+stages before its own too, so what it returns follows the input as it is now.
 """
 
 from __future__ import annotations
@@ -29,10 +28,8 @@ def _source(spark: SparkSession, tables_dir: str, run_ts: dt.datetime):
 def _run_stage_after_upstream(spark: SparkSession, tables_dir: str, stage: str) -> Warehouse:
     wh = staged_warehouse(spark, tables_dir)
     source = _source(spark, tables_dir, P.DEFAULT_RUN_TS)
-    index = S.STAGES.index(stage)
-    if index > 0:
-        S.resume_staged(wh, source, P.DEFAULT_RUN_ID, P.DEFAULT_RUN_TS, through=S.STAGES[index - 1])
-    S.run_stage(wh, stage, source, P.DEFAULT_RUN_ID, P.DEFAULT_RUN_TS)
+    for name in S.STAGES[: S.STAGES.index(stage) + 1]:
+        S.run_stage(wh, name, source, P.DEFAULT_RUN_ID, P.DEFAULT_RUN_TS)
     return wh
 
 
@@ -70,9 +67,7 @@ def staged_run_all(
 
 
 def _reported(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    wh = staged_warehouse(spark, tables_dir)
-    S.resume_staged(wh, _source(spark, tables_dir, P.DEFAULT_RUN_TS), P.DEFAULT_RUN_ID, P.DEFAULT_RUN_TS)
-    return run_report(wh, name)
+    return run_report(_run_stage_after_upstream(spark, tables_dir, "gold"), name)
 
 
 def report_regions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,33 +22,39 @@ EXTRA = "schema_extra_column"
 TYPE_MATCH = "schema_type_match"
 
 
+KINDS = (MISSING, EXTRA, TYPE_MATCH)
+
+
+def _finding(actual: str | None, expected: str | None) -> tuple[str, str]:
+    """Check type and status of one column, given its types in the table and in the contract."""
+    if actual is None:
+        return MISSING, "FAIL"
+    if expected is None:
+        return EXTRA, "WARN"
+    return TYPE_MATCH, "PASS" if actual == expected else "FAIL"
+
+
 def drift_rows(
     actual: Mapping[str, str],
     expected: Mapping[str, str],
     ignore: Iterable[str] = (),
 ) -> list[tuple]:
-    """Check rows for one layer: missing (FAIL), extra (WARN), then type matches (PASS/FAIL).
+    """One check row per column of the table or the contract, by check type and then by name.
 
-    Names compare case-sensitively; each kind is sorted by column name.  Extra
-    columns whose name starts with ``_`` or is listed in ``ignore`` are skipped.
-    Types compare by Spark's short type names, with no widening.
+    Names are case-sensitive and types must be the same.  Columns beyond the
+    contract are not reported if they are internal (``_`` in front) or listed
+    in ``ignore``.
     """
-    ignored = set(ignore)
-    rows: list[tuple] = []
-    for name in sorted(set(expected) - set(actual)):
-        rows.append((MISSING, "FAIL", name, None, expected[name]))
-    for name in sorted(set(actual) - set(expected)):
-        if not name.startswith("_") and name not in ignored:
-            rows.append((EXTRA, "WARN", name, actual[name], None))
-    for name in sorted(set(expected) & set(actual)):
-        status = "PASS" if actual[name] == expected[name] else "FAIL"
-        rows.append((TYPE_MATCH, status, name, actual[name], expected[name]))
-    return rows
+    internal = {name for name in actual if name.startswith("_")} | set(ignore)
+    names = expected.keys() | (actual.keys() - internal)
+    types = {name: (actual.get(name), expected.get(name)) for name in names}
+    rows = [(*_finding(*pair), name, *pair) for name, pair in types.items()]
+    return sorted(rows, key=lambda row: (KINDS.index(row[0]), row[2]))
 
 
 def schema_types(df: DataFrame) -> dict[str, str]:
-    """Column name to Spark short type name (``simpleString``); nullability is ignored."""
-    return {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    """Short type names by column; whether a column may be NULL plays no part."""
+    return dict(df.dtypes)
 
 
 def drift_checks(

@@ -109,7 +109,14 @@ def run_stage(
     run_id: str,
     run_ts: dt.datetime,
 ) -> None:
-    """Run one named stage from the stored tables of the previous stage."""
+    """Run one named stage from the stored tables of the previous stage.
+
+    Later stages stop counting as done first: their tables no longer follow
+    from those of this one.
+    """
+    for later in STAGES[STAGES.index(stage) + 1 :] if stage in STAGES else []:
+        if wh.exists(f"{MARKERS}/{later}"):
+            _mark(wh, later, run_id, "outdated")
     if stage == "bronze":
         run_bronze(wh, bronze_source(), run_id)
     elif stage == "silver":

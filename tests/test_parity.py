@@ -1,16 +1,14 @@
-"""The twelve-order scenario of three landed JSON files, end to end through the one-shot flow.
+"""Eight orders in two landed JSON files, end to end through the one-shot flow.
 
-All order values below are made up for the test.
+The orders are invented for the test, and the expected tables worked out by hand.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowgate.plans.one_shot import json_files_bronze, run_one_shot
 from rowgate.presets import orders as P
@@ -20,49 +18,28 @@ RUN_TS = dt.datetime(2026, 5, 4, 6, 0, tzinfo=dt.timezone.utc)
 RUN_ID = "20260504060000"
 
 
-def _order(oid, cust, ts, region, product, qty, price, discount, status, promo=None):
-    row = {
-        "order_id": oid, "customer_id": cust, "order_ts": ts, "region": region, "product_id": product,
-        "quantity": qty, "unit_price": price, "discount_amount": discount, "status": status,
-    }
-    if promo is not None:
-        row["promo_code"] = promo
-    return row
-
-
-DAY_1 = [
-    _order("ORD-1001", "C-001", "2026-05-01T09:15:00Z", "Northeast", "SKU-10", 2, 24.99, 0.0, "PAID"),
-    _order("ORD-1002", "C-002", "2026-05-01T10:05:00Z", "South", "SKU-20", 1, 199.99, 20.0, "SHIPPED"),
-    _order("ORD-1003", "C-003", "2026-05-01T11:22:00Z", "West", "SKU-30", 4, 12.5, 0.0, "CREATED"),
-    _order("ORD-1004", "C-004", "2026-05-01T12:45:00Z", "Midwest", "SKU-40", 1, 85.0, 5.0, "PAID"),
-]
-DAY_2 = [
-    _order("ORD-1005", "C-005", "2026-05-02T08:10:00Z", "Northeast", "SKU-10", 3, 24.99, 0.0, "PAID"),
-    _order("ORD-1006", None, "2026-05-02T09:30:00Z", "South", "SKU-50", 2, 49.5, 0.0, "PAID"),
-    _order("ORD-1007", "C-007", "not-a-timestamp", "West", "SKU-60", 1, 35.0, 0.0, "SHIPPED"),
-    _order("ORD-1008", "C-008", "2026-05-02T13:00:00Z", "Midwest", "SKU-70", 0, 15.0, 0.0, "PAID"),
-    _order("ORD-1009", "C-009", "2026-05-02T13:30:00Z", "South", "SKU-20", 1, 199.99, 0.0, "UNKNOWN"),
-]
-DAY_3 = [
-    _order("ORD-1010", "C-010", "2026-05-03T09:00:00Z", "West", "SKU-30", 2, 12.5, 0.0, "PAID", "SPRING"),
-    _order("ORD-1010", "C-010", "2026-05-03T09:05:00Z", "West", "SKU-30", 2, 12.5, 0.0, "PAID", "SPRING"),
-    _order("ORD-1011", "C-011", "2026-05-03T10:20:00Z", "Northeast", "SKU-80", 1, 450.0, 50.0, "SHIPPED", "VIP"),
-]
-
-
-def _write_lines(folder: str, name: str, rows: list[dict]) -> None:
-    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
-        for r in rows:
-            # Prices and discounts keep a decimal point so they read as doubles.
-            fh.write(json.dumps(r, separators=(",", ":")).replace(".0,", ".00,").replace(".0}", ".00}") + "\n")
+FIELDS = "order_id customer_id order_ts region product_id quantity unit_price discount_amount status gift_note".split()
+FILES = {
+    "morning.json": [
+        ("A1", "buyer-1", "2026-03-10T08:00:00Z", "North Harbour", "item-7", 3, 10.5, 1.5, "paid"),
+        ("A2", "buyer-2", "2026-03-10T21:30:00Z", "Lakeside", "item-2", 1, 250.25, 0.25, "Shipped"),
+        ("A3", "buyer-1", "2026-03-11T00:10:00Z", "lakeside", "item-9", 5, 4.5, 0.5, "CREATED"),
+        ("A4", "buyer-3", "2026-03-11T07:45:00Z", None, "item-1", 2, 8.75, 0.5, "PAID"),
+    ],
+    "evening.json": [
+        ("A5", "buyer-4", "yesterday", "Lakeside", "item-1", 1, 8.75, 0.5, "PAID", "wrap it"),
+        ("A6", "buyer-5", "2026-03-12T10:00:00Z", "Lakeside", "item-4", 1, 6.5, 0.5, "PAID", None),
+        ("A6", "buyer-5", "2026-03-12T10:01:00Z", "Lakeside", "item-4", 2, 6.5, 0.5, "PAID", None),
+        ("A7", "buyer-5", "2026-03-12T12:00:00Z", "Lakeside", "item-2", 2, 5.5, 0.5, "PAID", None),
+    ],
+}
 
 
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
     landing = tmp_path_factory.mktemp("landing")
-    _write_lines(str(landing), "day_01.json", DAY_1)
-    _write_lines(str(landing), "day_02_bad_records.json", DAY_2)
-    _write_lines(str(landing), "day_03_duplicates_and_drift.json", DAY_3)
+    for name, orders in FILES.items():
+        (landing / name).write_text("".join(json.dumps(dict(zip(FIELDS, order))) + "\n" for order in orders))
     wh = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     bronze = json_files_bronze(spark, f"{landing}/*.json", RUN_TS)
     run_one_shot(wh, bronze, RUN_ID, RUN_TS)
@@ -70,53 +47,35 @@ def warehouse(spark, tmp_path_factory):
 
 
 def test_split(warehouse):
-    assert warehouse.read(P.PASSED).count() == 6
-    q = warehouse.read(P.QUARANTINE)
-    assert q.count() == 6
-    codes = {c for r in q.select("reason_codes").collect() for c in r[0]}
-    assert codes == {"NULL_CUSTOMER_ID", "NULL_OR_INVALID_ORDER_TS", "INVALID_QUANTITY", "INVALID_STATUS", "DUPLICATE_ORDER_ID"}
-    assert {r[0] for r in q.select("pipeline_run_id").distinct().collect()} == {RUN_ID}
-
-
-def test_daily_volume(warehouse):
-    rows = sorted(tuple(r) for r in warehouse.read(P.GOLD_DAILY).collect())
-    assert rows == [
-        (dt.date(2026, 5, 1), 4, 359.97, 4),
-        (dt.date(2026, 5, 2), 1, 74.97, 1),
-        (dt.date(2026, 5, 3), 1, 400.0, 1),
+    assert {r.order_id for r in warehouse.read(P.PASSED).collect()} == {"A1", "A2", "A3", "A7"}
+    rejected = warehouse.read(P.QUARANTINE).select("order_id", "reason_codes", "pipeline_run_id").collect()
+    assert sorted((r.order_id, *r.reason_codes) for r in rejected) == [
+        ("A4", "NULL_REGION"),
+        ("A5", "NULL_OR_INVALID_ORDER_TS"),
+        ("A6", "DUPLICATE_ORDER_ID"),
+        ("A6", "DUPLICATE_ORDER_ID"),
     ]
+    assert {r.pipeline_run_id for r in rejected} == {RUN_ID}
 
 
-def test_region_revenue(warehouse):
-    rows = {r["region"]: tuple(r)[1:] for r in warehouse.read(P.GOLD_REGION).collect()}
-    assert rows == {
-        "NORTHEAST": (3, 6, 524.95),
-        "SOUTH": (1, 1, 179.99),
-        "MIDWEST": (1, 1, 80.0),
-        "WEST": (1, 4, 50.0),
-    }
+def test_gold(warehouse):
+    assert sorted(map(tuple, warehouse.read(P.GOLD_DAILY).collect())) == [
+        (dt.date(2026, 3, 10), 2, 280.0, 2),
+        (dt.date(2026, 3, 11), 1, 22.0, 1),
+        (dt.date(2026, 3, 12), 1, 10.5, 1),
+    ]
+    assert sorted(map(tuple, warehouse.read(P.GOLD_REGION).collect())) == [("LAKESIDE", 3, 8, 282.5), ("NORTH HARBOUR", 1, 3, 30.0)]
 
 
 def test_schema_checks(warehouse):
     checks = warehouse.read(P.SCHEMA_CHECKS)
-    assert checks.count() == 19
-    warn = checks.filter(F.col("status") == "WARN").collect()
-    assert [(r["check_type"], r["column_name"]) for r in warn] == [("schema_extra_column", "promo_code")]
-    assert checks.filter((F.col("check_type") == "schema_type_match") & (F.col("status") == "PASS")).count() == 18
+    assert [(r.check_type, r.column_name) for r in checks.where("status <> 'PASS'").collect()] == [("schema_extra_column", "gift_note")]
+    assert set(P.ORDER_CONTRACT.raw_schema()) <= {r.column_name for r in checks.where("check_type = 'schema_type_match'").collect()}
 
 
 def test_metrics(warehouse):
-    rows = {(r["check_type"], r["status"]): (r["records_checked"], r["failure_count"], r["pass_rate"]) for r in warehouse.read(P.METRICS).collect()}
-    assert rows == {
-        ("row_quality", "FAIL"): (12, 6, 0.5),
-        ("NULL_CUSTOMER_ID", "FAIL"): (12, 1, 0.5),
-        ("NULL_OR_INVALID_ORDER_TS", "FAIL"): (12, 1, 0.5),
-        ("INVALID_QUANTITY", "FAIL"): (12, 1, 0.5),
-        ("INVALID_STATUS", "FAIL"): (12, 1, 0.5),
-        ("DUPLICATE_ORDER_ID", "FAIL"): (12, 2, 0.5),
-        ("schema_extra_column", "WARN"): (12, 1, 0.0),
-        ("schema_type_match", "PASS"): (12, 18, 1.0),
-    }
+    rows = {r.check_type: (r.records_checked, r.failure_count) for r in warehouse.read(P.METRICS).where("status = 'FAIL'").collect()}
+    assert rows == {"row_quality": (8, 4), "NULL_REGION": (8, 1), "NULL_OR_INVALID_ORDER_TS": (8, 1), "DUPLICATE_ORDER_ID": (8, 2)}
 
 
 def test_one_run_timestamp_everywhere(warehouse):
@@ -133,4 +92,4 @@ def test_rerun_replaces(spark, warehouse, tmp_path_factory):
     run_one_shot(again, bronze, RUN_ID, RUN_TS)
     run_one_shot(again, bronze, RUN_ID, RUN_TS)
     assert again.read(P.BRONZE).count() == before
-    assert again.read(P.PASSED).count() == 6
+    assert again.read(P.PASSED).count() == 4

@@ -75,3 +75,11 @@ def test_resume_after_a_stop_matches_an_uninterrupted_run(spark, small_tables, s
     assert {r["table_name"]: r["row_count"] for r in S.table_counts(wh).collect()} == expected
     assert S.resume_staged(wh, source, "r1", P.DEFAULT_RUN_TS) == []
     assert {r[0] for r in wh.read(P.QUARANTINE).select("pipeline_run_id").distinct().collect()} == {"r1"}
+
+
+def test_stage_alone_outdates_later_stages(spark, scratch_dir, small_tables):
+    wh = Warehouse(spark, scratch_dir)
+    source = lambda: bronze_from_feed(spark, small_tables, P.DEFAULT_RUN_TS)
+    S.run_staged(wh, "all", source, "r", P.DEFAULT_RUN_TS)
+    S.run_stage(wh, "silver", source, "r", P.DEFAULT_RUN_TS)
+    assert [S.stage_done(wh, name, "r") for name in S.STAGES] == [True, True, False, False]
