@@ -29,22 +29,26 @@ def _to_least_neighbour(links: DataFrame, all_neighbours: bool) -> DataFrame:
     return moved.where("low < high").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every vertex either hangs on a single other or has others hanging on it."""
+    ends = F.array(
+        F.struct(F.col("high").alias("id"), F.lit(1).alias("hangs")), F.struct(F.col("low").alias("id"), F.lit(0).alias("hangs"))
+    )
+    roles = links.select(F.explode(ends).alias("end")).groupBy("end.id").agg(F.sum("end.hangs").alias("hangs"), F.min("end.hangs").alias("least"))
+    return roles.where("hangs > 1 or hangs = 1 and least = 0").count() == 0
+
+
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(id, component) of every id that has a link to another; component is the smallest id reachable.
 
     Alternates between moving larger and smaller neighbours to the least one,
-    which ends in stars after a number of rounds that grows with the logarithm
-    of the ids.  No vertex's neighbours are gathered: each round consists of
-    minima and joins.  Links with a null end are ignored.
+    until only stars are left, after a number of rounds that grows with the
+    logarithm of the ids.  No vertex's neighbours are gathered: each round
+    consists of minima and joins.  Links with a null end are ignored.
     """
     a, b = F.col(left), F.col(right)
-    links = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    seen = None
-    while True:
+    links = checkpointed(links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
+    while not _are_stars(links):
         links = checkpointed(_to_least_neighbour(_to_least_neighbour(links, True), False))
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return links.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(
-                links.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
-            )
-        seen = state
+    centres = links.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
+    return links.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(centres)

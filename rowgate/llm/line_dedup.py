@@ -9,7 +9,7 @@ that meet are compared by an edit distance that stays within the band of t.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.stars import linked_groups
@@ -22,37 +22,40 @@ LEAST_CHARACTERS = 20
 MOST_LOST = 0.5
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Hashes of the substrings by which a line meets all lines within ``edits`` edits.
+def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """(id, bucket) rows by which every line meets all lines within ``edits`` edits; a bucket is a hashed substring.
 
     For a partner that is ``shorter`` characters shorter, segment i begins at
     most i characters away from its own place, and at most ``edits`` - i away
     from where it would be counted from the end.
     """
-    keys = []
     count = edits + 1
-    for shorter in range(count):
-        length = F.length(line) - shorter
-        size, larger = F.floor(length / count).cast("int"), (length % count).cast("int")
-        for i in range(count):
-            begin = size * i + F.greatest(F.lit(0), larger - (count - i))
-            own = size + F.when(larger >= count - i, 1).otherwise(0)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                keys.append(F.xxhash64(length, F.lit(i), F.substring(line, begin + shift + 1, own)))
-    return F.array(*keys)
+    places = [
+        F.struct(F.lit(shorter), F.lit(i), F.lit(shift))
+        for shorter in range(count)
+        for i in range(count)
+        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1)
+    ]
+    spread = lines.select("id", "line", "size", F.inline(F.array(*places)).alias("shorter", "segment", "shift"))
+    length = F.col("size") - F.col("shorter")
+    spread = spread.select("id", "line", "segment", "shift", length.alias("length"), (length % count).alias("larger"))
+    # The last segments are one character larger if the length can't be dealt out evenly.
+    least, before = ((F.col("length") - F.col("larger")) / count).cast("int"), F.col("segment") + F.col("larger") - count
+    begin = least * F.col("segment") + F.greatest(F.lit(0), before) + F.col("shift")
+    own = F.substring("line", begin + 1, least + F.when(before >= 0, 1).otherwise(0))
+    return spread.select("id", F.xxhash64("length", "segment", own).alias("bucket"))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, at, line, id, check) of all lines that are long enough; id and check are independent hashes."""
+    """(doc, at, line, size, id, check) of all lines that are long enough; id and check are independent hashes."""
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    return lines.where(F.length("line") >= LEAST_CHARACTERS).select(
-        "doc", "at", "line", F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), F.col("line")).alias("check")
-    )
+    lines = lines.withColumn("size", F.length("line")).where(F.col("size") >= LEAST_CHARACTERS)
+    return lines.withColumns({"id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), F.col("line"))})
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(id, group) of the lines that are within ``edits`` of another one, or joined to it by others."""
-    keys = lines.select("id", F.explode(segment_keys(F.col("line"), edits)).alias("bucket"))
+    keys = segment_keys(lines, edits)
     shared = keys.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = checkpointed(keys.join(broadcast_if_small(shared.select("bucket")), "bucket").distinct())
     wanted = broadcast_if_small(members.select("id").distinct())
@@ -62,7 +65,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         lows = texts.select(F.col("id").alias("low"), F.col("line").alias("low_line"))
         highs = texts.select(F.col("id").alias("high"), F.col("line").alias("high_line"))
         near = F.levenshtein("low_line", "high_line", edits) >= 0  # -1 beyond the threshold
-        return pairs.join(lows, "low").join(highs, "high").where(near).select("low", "high")
+        return pairs.join(lows, "low").join(highs, "high").where(near).select(pairs.columns)
 
     return linked_groups(members, confirm)
 
@@ -89,7 +92,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     exact = distinct.where("copies > 1").join(groups, "id", "left_anti").select("id", "check", "first")
     repeated = broadcast_if_small(near.unionByName(exact))
 
-    later = lines.select("doc", "at", F.length("line").alias("size"), "id", "check").join(repeated, ["id", "check"]).where(place != F.col("first"))
+    later = lines.select("doc", "at", "size", "id", "check").join(repeated, ["id", "check"]).where(place != F.col("first"))
     removed = later.groupBy("doc").agg(F.collect_set("at").alias("removed"), F.sum("size").alias("lost"))
 
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("held"))

@@ -95,7 +95,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     lows = texts.select(F.col("id").alias("low"), F.col("text").alias("low_text"))
     highs = texts.select(F.col("id").alias("high"), F.col("text").alias("high_text"))
     both = pairs.join(lows, "low").join(highs, "high")
-    return both.withColumn("linked", alike(F.col("low_text"), F.col("high_text"))).where("linked").select("low", "high")
+    return both.withColumn("linked", alike(F.col("low_text"), F.col("high_text"))).where("linked").select(pairs.columns)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

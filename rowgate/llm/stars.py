@@ -19,39 +19,48 @@ from rowgate.llm.storage import broadcast_if_small, checkpointed
 
 
 def _stars(members: DataFrame, turn: int) -> DataFrame:
-    """(low, high) pairs of different groups: each bucket's members with its centre of this turn.
+    """(low, high, group, other): each bucket's members with its centre of this turn, if their groups differ.
 
     On the first turn the smallest id is the centre, mostly the same one in all
-    buckets of a group.  Later each bucket draws its own, so the few members
-    that are left meet many others.
+    buckets of a group.  Later each bucket draws a group and then one of its
+    members.  So an item that is like a single member of a large group becomes
+    a centre soon, and meets them all.
     """
-    order = F.xxhash64(F.lit(turn), "bucket", "id") if turn else F.col("id")
+    order = [F.xxhash64(F.lit(turn), "bucket", of).alias(f"{of}_order") for of in ("group", "id")] if turn else []
     centres = members.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("order"), "id", "group")).alias("centre"),
+        F.min(F.struct(*order, "id", "group")).alias("centre"),
         F.min("group").alias("first"),
         F.max("group").alias("last"),
     )
     centres = centres.where("first < last").select("bucket", F.col("centre.id").alias("centre"), F.col("centre.group").alias("of"))
     centres = broadcast_if_small(centres)  # spares a shuffle of all members
     pairs = members.join(centres, "bucket").where("group <> of")
-    return pairs.select(F.least("id", "centre").alias("low"), F.greatest("id", "centre").alias("high")).distinct()
+    return pairs.select(
+        F.least("id", "centre").alias("low"),
+        F.greatest("id", "centre").alias("high"),
+        F.least("group", "of").alias("group"),
+        F.greatest("group", "of").alias("other"),
+    ).distinct()
 
 
 def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, group) of all ids in ``members`` (id, bucket); the group is its smallest id.
 
-    ``confirm`` gets (low, high) pairs and returns those that are links.
+    ``confirm`` gets pairs with their ids in low and high, and returns those
+    that are links, with all their columns.
     """
     ids = members.select("id").distinct()
     groups = broadcast_if_small(ids.withColumn("group", F.col("id")))
-    compared = links = ids.select(F.col("id").alias("low"), F.col("id").alias("high")).limit(0)
+    compared = None
     turn = 0
     while True:
-        pairs = checkpointed(_stars(members.join(groups, "id"), turn).join(compared, ["low", "high"], "left_anti"))
-        new = checkpointed(confirm(pairs))
-        if new.isEmpty():
+        pairs = _stars(members.join(groups, "id"), turn)
+        pairs = checkpointed(pairs.join(compared, ["low", "high"], "left_anti") if compared else pairs)
+        links = checkpointed(confirm(pairs))
+        if links.isEmpty():
             return groups
-        compared, links, turn = compared.unionByName(pairs), links.unionByName(new), turn + 1
-        linked = components(links, "low", "high")
-        joined = groups.select("id").join(linked, "id", "left")
-        groups = broadcast_if_small(joined.select("id", F.coalesce("component", "id").alias("group")))
+        done = pairs.select("low", "high")
+        compared, turn = compared.unionByName(done) if compared else done, turn + 1
+        # Only groups are joined here, so the graph shrinks from turn to turn.
+        merged = components(links, "group", "other").withColumnRenamed("id", "group")
+        groups = broadcast_if_small(groups.join(merged, "group", "left").select("id", F.coalesce("component", "group").alias("group")))
