@@ -90,8 +90,12 @@ def alike(left: Column, right: Column) -> Column:
     return compared(left, right)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The (low, high) pairs whose texts are alike."""
+def _confirmed(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts are alike; those whose sets differ too much in size are left out before their texts are read."""
+    for end in ("low", "high"):
+        pairs = pairs.join(sizes.select(F.col("id").alias(end), F.col("n_shingles").alias(f"{end}_size")), end)
+    near = 100 * F.least("low_size", "high_size") >= LEAST_PERCENT * F.greatest("low_size", "high_size")
+    pairs = pairs.where(near).drop("low_size", "high_size")
     lows = texts.select(F.col("id").alias("low"), F.col("text").alias("low_text"))
     highs = texts.select(F.col("id").alias("high"), F.col("text").alias("high_text"))
     both = pairs.join(lows, "low").join(highs, "high")
@@ -116,12 +120,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     filled = rows.where("n_shingles > 0 and id is not null")
     sets = checkpointed(filled.groupBy(*same).agg(F.min("id").alias("id"), F.any_value("buckets").alias("buckets")))
     # Only documents that share a bucket can be compared: from here on, the others' texts stay where they are.
-    members = sets.select("id", F.explode("buckets").alias("bucket"))
+    members = sets.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     members = checkpointed(members.join(shared, "bucket"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    texts = checkpointed(texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi"))
-    groups = linked_groups(members, lambda pairs: _confirmed(pairs, texts))
+    sizes = broadcast_if_small(members.select("id", "n_shingles").distinct())
+    texts = checkpointed(texts.join(sizes, "id", "left_semi"))
+    groups = linked_groups(members.select("id", "bucket"), lambda pairs: _confirmed(pairs, sizes, texts))
     found = sets.join(groups, "id", "left").select(*same, F.coalesce("group", "id").alias("group"))
     component = F.coalesce("group", "id")
     return rows.join(found, same, "left").select(

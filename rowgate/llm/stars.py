@@ -1,6 +1,6 @@
 """Groups of similar items from shared buckets, by star-shaped comparison.
 
-In each bucket all members are compared with one centre only, so comparisons
+In each bucket all members are compared with one centre, or a few, so comparisons
 grow with the members and not with the square of a bucket.  Members may be
 alike though one of them is unlike the centre.  So further turns take other
 centres, for buckets that still hold members of several groups, until a turn
@@ -11,30 +11,39 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.components import components
 from rowgate.llm.storage import broadcast_if_small, checkpointed
 
 
+#: Centres that a bucket draws on every turn but the first.
+DRAWS = 4
+
+
 def _stars(members: DataFrame, turn: int) -> DataFrame:
-    """(low, high, group, other): each bucket's members with its centre of this turn, if their groups differ.
+    """(low, high, group, other): each bucket's members with its centres of this turn, if their groups differ.
 
-    On the first turn the smallest id is the centre, mostly the same one in all
-    buckets of a group.  Later each bucket draws a group and then one of its
-    members.  So an item that is like a single member of a large group becomes
+    On the first turn the smallest id is the only centre, mostly the same one in
+    all buckets of a group.  Later each bucket draws some groups and one member
+    of each.  So an item that is like a single member of a large group becomes
     a centre soon, and meets them all.
     """
-    order = [F.xxhash64(F.lit(turn), "bucket", of).alias(f"{of}_order") for of in ("group", "id")] if turn else []
+
+    def drawn(draw: int) -> Column:
+        seed = F.lit(turn * DRAWS + draw)
+        order = [F.xxhash64(seed, "bucket", of).alias(f"{of}_order") for of in ("group", "id")] if turn else []
+        least = F.min(F.struct(*order, "id", "group"))
+        return F.struct(least["id"].alias("centre"), least["group"].alias("of"))
+
     centres = members.groupBy("bucket").agg(
-        F.min(F.struct(*order, "id", "group")).alias("centre"),
+        F.array_distinct(F.array(*map(drawn, range(DRAWS if turn else 1)))).alias("centres"),
         F.min("group").alias("first"),
         F.max("group").alias("last"),
     )
-    centres = centres.where("first < last").select("bucket", F.col("centre.id").alias("centre"), F.col("centre.group").alias("of"))
-    centres = broadcast_if_small(centres)  # spares a shuffle of all members
-    pairs = members.join(centres, "bucket").where("group <> of")
+    centres = broadcast_if_small(centres.where("first < last").select("bucket", "centres"))  # spares a shuffle of all members
+    pairs = members.join(centres, "bucket").select("id", "group", F.inline("centres")).where("group <> of")
     return pairs.select(
         F.least("id", "centre").alias("low"),
         F.greatest("id", "centre").alias("high"),
