@@ -67,7 +67,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         near = F.levenshtein("low_line", "high_line", edits) >= 0  # -1 beyond the threshold
         return pairs.join(lows, "low").join(highs, "high").where(near).select(pairs.columns)
 
-    return linked_groups(members, confirm)
+    return linked_groups(members, confirm, draws=4)
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

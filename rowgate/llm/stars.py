@@ -18,27 +18,23 @@ from rowgate.llm.components import components
 from rowgate.llm.storage import broadcast_if_small, checkpointed
 
 
-#: Centres that a bucket draws on every turn but the first.
-DRAWS = 4
-
-
-def _stars(members: DataFrame, turn: int) -> DataFrame:
+def _stars(members: DataFrame, turn: int, draws: int) -> DataFrame:
     """(low, high, group, other): each bucket's members with its centres of this turn, if their groups differ.
 
     On the first turn the smallest id is the only centre, mostly the same one in
-    all buckets of a group.  Later each bucket draws some groups and one member
-    of each.  So an item that is like a single member of a large group becomes
+    all buckets of a group.  Later each bucket draws ``draws`` groups and one
+    member of each.  So an item that is like a single member of a large group becomes
     a centre soon, and meets them all.
     """
 
     def drawn(draw: int) -> Column:
-        seed = F.lit(turn * DRAWS + draw)
+        seed = F.lit(turn * draws + draw)
         order = [F.xxhash64(seed, "bucket", of).alias(f"{of}_order") for of in ("group", "id")] if turn else []
         least = F.min(F.struct(*order, "id", "group"))
         return F.struct(least["id"].alias("centre"), least["group"].alias("of"))
 
     centres = members.groupBy("bucket").agg(
-        F.array_distinct(F.array(*map(drawn, range(DRAWS if turn else 1)))).alias("centres"),
+        F.array_distinct(F.array(*map(drawn, range(draws if turn else 1)))).alias("centres"),
         F.min("group").alias("first"),
         F.max("group").alias("last"),
     )
@@ -52,18 +48,19 @@ def _stars(members: DataFrame, turn: int) -> DataFrame:
     ).distinct()
 
 
-def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], draws: int = 1) -> DataFrame:
     """(id, group) of all ids in ``members`` (id, bucket); the group is its smallest id.
 
     ``confirm`` gets pairs with their ids in low and high, and returns those
-    that are links, with all their columns.
+    that are links, with all their columns.  Where comparing is cheap, more
+    ``draws`` of centres in each bucket save turns.
     """
     ids = members.select("id").distinct()
     groups = broadcast_if_small(ids.withColumn("group", F.col("id")))
     compared = None
     turn = 0
     while True:
-        pairs = _stars(members.join(groups, "id"), turn)
+        pairs = _stars(members.join(groups, "id"), turn, draws)
         pairs = checkpointed(pairs.join(compared, ["low", "high"], "left_anti") if compared else pairs)
         links = checkpointed(confirm(pairs))
         if links.isEmpty():
