@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space removed by ``strip_surrounding_space``: space, tab,
-# line breaks, form feed, vertical tab and U+00A0 no-break space.
-_SURROUNDING_SPACE = r"^[\s\u00A0]+|[\s\u00A0]+$"
+# White space around a value: space, tab, line breaks, vertical tab, form feed and no-break space.
+SURROUNDING_SPACE = " \t\n\r\v\f\u00A0"
 
 
 def is_blank_spaces(text: Column) -> Column:
@@ -22,7 +21,7 @@ def is_blank_whitespace(text: Column) -> Column:
 
 def strip_surrounding_space(text: Column) -> Column:
     """Remove surrounding white space, including the no-break space U+00A0."""
-    return F.regexp_replace(text, _SURROUNDING_SPACE, "")
+    return F.btrim(text, F.lit(SURROUNDING_SPACE))
 
 
 def upper_full(text: Column) -> Column:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowgate.functions.text import SURROUNDING_SPACE
+
 # Date, optional 'T' or single space plus HH:MM[:SS[.fraction]], optional 'Z' or +-HH:MM.
 ISO_TIMESTAMP_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
@@ -31,16 +33,16 @@ def parse_iso_timestamp(text: Column) -> Column:
     or ``+HH:MM`` / ``-HH:MM``.  Text without a zone is read as UTC.  Leading
     and trailing white space is ignored.
     """
-    s = F.trim(text)
+    s = F.btrim(text, F.lit(SURROUNDING_SPACE))
     ok = s.rlike(ISO_TIMESTAMP_PATTERN)
     # Once the shape is validated, the parts sit at known positions, so the
     # canonical text is cut out with plain substring operations (one regular
     # expression per row in all).
     n = F.length(s)
-    has_time = n > F.lit(10)
+    has_time = F.substring(s, 11, 1).isin("T", " ")
     zone = (
         F.when(s.endswith("Z"), F.lit("Z"))
-        .when(has_time & F.substring(s, -6, 1).isin("+", "-"), F.substring(s, -6, 6))
+        .when((n > F.lit(10)) & F.substring(s, -6, 1).isin("+", "-"), F.substring(s, -6, 6))
         .otherwise(F.lit(""))
     )
     time = F.when(has_time, s.substr(F.lit(12), n - F.lit(11) - F.length(zone)))

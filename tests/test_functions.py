@@ -25,6 +25,12 @@ UTC = dt.timezone.utc
         ("2026-05-01T10:05:00+02:00", dt.datetime(2026, 5, 1, 8, 5)),
         ("2026-05-01", dt.datetime(2026, 5, 1)),
         ("  2026-05-01T10:05:00Z  ", dt.datetime(2026, 5, 1, 10, 5)),
+        ("\t2026-05-01T10:05:00Z\r\n", dt.datetime(2026, 5, 1, 10, 5)),
+        ("\u00a02026-05-01 10:05\u00a0", dt.datetime(2026, 5, 1, 10, 5)),
+        ("2026-05-01Z", dt.datetime(2026, 5, 1)),
+        ("2026-05-01+05:00", dt.datetime(2026, 4, 30, 19)),
+        ("2026-05-01-05:00", dt.datetime(2026, 5, 1, 5)),
+        ("2026-05-01T", None),
         ("2026", None),
         ("2026/05/01 10:05", None),
         ("12:30", None),

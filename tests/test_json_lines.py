@@ -112,3 +112,29 @@ def test_one_shot_json_run_agrees_with_the_web_gate(spark, small_tables):
     # Quoted quantities make the raw quantity column text; four fields lie outside the contract.
     assert metrics[("schema_type_match", "FAIL")]["failure_count"] == 1
     assert metrics[("schema_extra_column", "WARN")]["failure_count"] == 4
+
+
+def test_text_after_an_object_makes_a_line_corrupt(spark):
+    valid = ['{"order_id":"A"}', ' {"order_id":"A"} ', "{}", '{"order_id":"] }","items":[{}]}']
+    broken = ['{"order_id":"A"} trailing', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}] x', '{"a":1}} x', '{"a":1},"b":2', '{"a":1},', '"a"', "1"]
+    rows = [("f", i, body) for i, body in enumerate(valid + broken)]
+    found = scan_lines(spark.createDataFrame(rows, "source_file string, line_no bigint, body string")).collect()
+    assert {r["line_no"] for r in found if r["_corrupt_record"] is None} == set(range(len(valid)))
+
+
+def test_text_is_no_number_even_if_it_says_nan(spark):
+    lines = spark.createDataFrame([("f", 1, '{"order_id":"A","unit_price":"NaN","discount_amount":"Infinity"}')], "source_file string, line_no bigint, body string")
+    row = scan_lines(lines).first()
+    assert (row["order_id"], row["unit_price"], row["discount_amount"], row["_corrupt_record"]) == ("A", None, None, None)
+
+
+def test_nested_names_keep_their_case_and_may_read_like_types(spark):
+    body = '{"items":[{"SKU":"x","int":1,"STRING":true,"two words: INT":2.5}],"INT":{"Void":null}}'
+    lines = spark.createDataFrame([("f", 1, body)], "source_file string, line_no bigint, body string")
+    rows = infer_schema_rows(lines)
+    assert {r["column_name"]: r["inferred_type"] for r in rows.collect()} == {
+        "items": "array<struct<SKU:string,STRING:boolean,int:bigint,`two words: INT`:double>>",
+        "INT": "struct<Void:string>",
+    }
+    item = parse_lines(lines, schema_from_rows(rows)).first()["items"][0]
+    assert tuple(item) == ("x", True, 1, 2.5)
