@@ -97,18 +97,19 @@ def revenue_share(
 ) -> DataFrame:
     """Per value of ``dimension``: orders, rounded revenue and the unrounded share of all revenue.
 
-    The grand total is a one-row aggregate cross-joined (broadcast) to the groups.
+    The grand total is summed over the groups, so the rows are read once; meant
+    for dimensions whose values fit one task.
     """
     grouped = rows.groupBy(dimension).agg(
         _order_count(key, key_is_unique).alias("order_count"),
         F.sum(amount).alias("_sum"),
     )
-    total = rows.agg(F.sum(amount).alias("_total"))
-    return grouped.crossJoin(F.broadcast(total)).select(
+    total = F.sum("_sum").over(Window.partitionBy())
+    return grouped.select(
         F.col(dimension),
         "order_count",
         round_money(F.col("_sum")).alias("gross_revenue"),
-        F.try_divide(F.col("_sum"), F.col("_total")).alias("revenue_share"),
+        F.try_divide(F.col("_sum"), total).alias("revenue_share"),
     )
 
 
@@ -131,20 +132,12 @@ def top_by_revenue(
         .agg(F.sum(amount).alias("_revenue"), _order_count(key, key_is_unique).alias("order_count"))
         .filter(~F.isnan(F.col("_revenue")) & F.col("_revenue").isNotNull())
     )
-    # The k-th highest value bounds the cut; everything at or above it stays,
-    # so ties at the k-th place are all kept.  Ranking over the filtered sums
-    # only touches at most k plus ties rows in the final window.
-    kth = (
-        sums.select(F.col("_revenue"))
-        .orderBy(F.desc("_revenue"))
-        .limit(k)
-        .agg(F.min("_revenue").alias("_kth"))
-    )
-    kept = sums.crossJoin(F.broadcast(kth)).filter(F.col("_revenue") >= F.col("_kth"))
-    w = Window.orderBy(F.desc("_revenue"))
-    return kept.select(
+    # Spark applies the limit on the rank within each task too, so the final
+    # window sees no more than k rows and their ties from each.
+    ranked = sums.withColumn("rank", F.rank().over(Window.orderBy(F.desc("_revenue")))).filter(F.col("rank") <= k)
+    return ranked.select(
         F.col(entity),
-        F.rank().over(w).cast("int").alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
         round_money(F.col("_revenue")).alias("revenue"),
         "order_count",
     )

@@ -126,14 +126,10 @@ def gate_summary(tagged: DataFrame, codes: Sequence[str]) -> DataFrame:
     over all rows, 1.0 on empty input, the same on every row).
     """
     counts = failure_counts(tagged, codes)
+    found = [F.struct(F.lit("row_quality").alias("check_type"), F.col("failed_rows").alias("failure_count"))]
+    found += [F.struct(F.lit(c).alias("check_type"), F.col(f"n_{i}").alias("failure_count")) for i, c in enumerate(codes)]
     rate = pass_rate_column(F.col("records_checked"), F.col("failed_rows"))
-    per_code = code_rows(counts, codes).select(
-        "check_type", "records_checked", "failure_count", rate.alias("pass_rate")
+    rows = counts.select("records_checked", rate.alias("pass_rate"), F.inline(F.array(*found)))
+    return rows.filter((F.col("check_type") == "row_quality") | (F.col("failure_count") > 0)).select(
+        "check_type", "records_checked", "failure_count", "pass_rate"
     )
-    overall = counts.select(
-        F.lit("row_quality").alias("check_type"),
-        "records_checked",
-        F.col("failed_rows").alias("failure_count"),
-        rate.alias("pass_rate"),
-    )
-    return overall.unionByName(per_code)

@@ -1,8 +1,8 @@
 """Quality metrics: run, reason and schema rows in one trendable table.
 
-Totals stay lazy: they come from one global aggregate over the tagged rows
-(one partial row per task, nothing shuffled) and reach the reason and schema
-rows through a cross join with that single row, which Spark broadcasts.
+Totals come from one global aggregate over the tagged rows (one partial row per
+task, nothing shuffled) and reach the schema rows through a cross join with
+that single row, which Spark broadcasts.
 """
 
 from __future__ import annotations
@@ -111,8 +111,13 @@ def metrics_summary(
     run_id: str,
     run_ts: dt.datetime,
 ) -> DataFrame:
-    """Stack the run row, the reason rows and the schema rows, keeping every row."""
+    """Stack the run row, the reason rows and the schema rows, keeping every row.
+
+    The counts, a single row, are computed here and now, since Spark would
+    otherwise read all tagged rows once for each of the three parts.
+    """
     counts = failure_counts(tagged, codes)
+    counts = counts.sparkSession.createDataFrame(counts.collect(), counts.schema)
     return (
         run_metric(counts, run_id, run_ts)
         .unionByName(reason_metrics(counts, codes, run_id, run_ts))

@@ -55,11 +55,11 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01) -> DataFram
     """Values of ``column`` carried by at least ``share`` of all rows, with their row counts.
 
     Counts are a partial aggregate (one partial row per value and task, so a
-    hot value is combined before the shuffle); the total is a one-row
-    aggregate broadcast to the counts.  The counts are exact.
+    hot value is combined before the shuffle); the total is the sum of the
+    counts, from the same shuffle, broadcast to them.  The counts are exact.
     """
     counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
+    total = counts.agg(F.sum("_n").alias("_total"))
     return (
         counts.crossJoin(F.broadcast(total))
         .filter(F.col("_n") >= F.lit(share) * F.col("_total"))

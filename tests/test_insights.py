@@ -143,3 +143,12 @@ def test_order_clusters_match_brute_force_on_the_tables(spark, small_tables, odd
         expected = {i: (min(g), len(g)) for g in groups.values() if len(g) > 1 for i in g}
         got = {r[0]: (r[1], r[2]) for r in insights.near_duplicate_order_clusters(spark, tables).collect()}
         assert got == expected
+
+
+def test_copies_of_a_row_are_drawn_independently(spark):
+    from rowgate.operators.sampling import sample_per_group
+
+    pairs = spark.range(400).selectExpr("id div 2 AS pair", "'g' AS grp")
+    drawn = [r["pair"] for r in sample_per_group(pairs, "grp", 20, seed=3).collect()]
+    assert len(drawn) == 20 and len(set(drawn)) > 12
+    assert sample_per_group(pairs, "grp", 1000, seed=3).count() == 400
