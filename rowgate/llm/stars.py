@@ -4,7 +4,8 @@ In each bucket all members are compared with one centre, or a few, so comparison
 grow with the members and not with the square of a bucket.  Members may be
 alike though one of them is unlike the centre.  So further turns take other
 centres, for buckets that still hold members of several groups, until a turn
-confirms no new link.
+confirms no new link.  A caller that compares what is left open by other means
+can stop after a few turns.
 """
 
 from __future__ import annotations
@@ -48,25 +49,38 @@ def _stars(members: DataFrame, turn: int, draws: int) -> DataFrame:
     ).distinct()
 
 
-def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], draws: int = 1) -> DataFrame:
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, group) with those joined that ``links`` (group, other) connect."""
+    # Only groups are joined here, so the graph shrinks from turn to turn.
+    merged = components(links, "group", "other").withColumnRenamed("id", "group")
+    return broadcast_if_small(groups.join(merged, "group", "left").select("id", F.coalesce("component", "group").alias("group")))
+
+
+def linked_groups(
+    members: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    draws: int = 1,
+    turns: int | None = None,
+    groups: DataFrame | None = None,
+) -> DataFrame:
     """(id, group) of all ids in ``members`` (id, bucket); the group is its smallest id.
 
     ``confirm`` gets pairs with their ids in low and high, and returns those
     that are links, with all their columns.  Where comparing is cheap, more
-    ``draws`` of centres in each bucket save turns.
+    ``draws`` of centres in each bucket save turns.  ``turns`` is the most to take.
+    ``groups`` (id, group) are those known already, of all ids.
     """
-    ids = members.select("id").distinct()
-    groups = broadcast_if_small(ids.withColumn("group", F.col("id")))
+    if groups is None:
+        groups = broadcast_if_small(members.select("id").distinct().withColumn("group", F.col("id")))
     compared = None
     turn = 0
-    while True:
+    while turns is None or turn < turns:
         pairs = _stars(members.join(groups, "id"), turn, draws)
         pairs = checkpointed(pairs.join(compared, ["low", "high"], "left_anti") if compared else pairs)
         links = checkpointed(confirm(pairs))
         if links.isEmpty():
-            return groups
+            break
         done = pairs.select("low", "high")
         compared, turn = compared.unionByName(done) if compared else done, turn + 1
-        # Only groups are joined here, so the graph shrinks from turn to turn.
-        merged = components(links, "group", "other").withColumnRenamed("id", "group")
-        groups = broadcast_if_small(groups.join(merged, "group", "left").select("id", F.coalesce("component", "group").alias("group")))
+        groups = merged_groups(groups, links)
+    return groups

@@ -83,6 +83,32 @@ def test_repeated_lines(spark):
     assert [r.text for r in found] == [texts[0], f"{own[1]}\n", texts[2], None]
 
 
+def test_similar_lines_of_one_template(spark):
+    # Made-up notices: all share their middle, and each has one partner within two edits.
+    names = [" ".join(words(seed, 4)) for seed in range(300)]
+    lines = [f"{a[:11]} was delivered to the depot by {a[12:]}" for a in names]
+    lines += [f"{line[:3]}Z{line[4:-2]}{line[-1:]}" for line in lines]
+    rows = table(spark, lines).select(F.col("doc_id").alias("id"), F.col("text").alias("line"), F.length("text").alias("size"))
+    found = {r.id: r.group for r in line_dedup.similar_lines(rows).collect()}
+    assert found == {i: i % 300 for i in range(600)}
+
+
+def test_segment_keys_bring_all_similar_lines_together(spark):
+    draw, pairs = random.Random(4), []
+    for _ in range(300):
+        line = "".join(draw.choice("abc") for _ in range(draw.randint(20, 45)))
+        other = line
+        for _ in range(2):
+            at, kind = draw.randrange(len(other) + 1), draw.randrange(3)
+            other = other[:at] + ("" if kind == 0 else "z") + other[at + (kind < 2) :]
+        pairs += [line, other]
+    rows = table(spark, pairs).select(F.col("doc_id").alias("id"), F.col("text").alias("line"), F.length("text").alias("size"))
+    for cuts in (3, 6, 24):
+        keys = line_dedup.segment_keys(rows, 2, cuts).distinct().withColumn("pair", F.floor(F.col("id") / 2))
+        met = keys.groupBy("pair", "bucket").count().where("count = 2").select("pair").distinct()
+        assert met.count() == 300
+
+
 def test_main_text(spark):
     page = "<body><nav>Menu</nav><article><h1>A &amp; b</h1><p>One <b>two</b><p>Three<div class='ad'>Buy</div></article><footer>End"
     rows = spark.createDataFrame([(1, "https://a.example/x", page), (2, None, None)], "page_id long, url string, html string")
