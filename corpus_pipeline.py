@@ -30,9 +30,9 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, each line that earlier ones hold taken out; n_chars follows."""
-    found = line_dedup.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return found.select(docs.columns)
+    """Documents without the lines that earlier ones hold, and without those that nothing is left of; n_chars follows."""
+    found = line_dedup.without_repeated_lines(docs).where(r"lines_removed = 0 or text rlike '\\S'")
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,8 +26,6 @@ FINER = (1, 2, 4)
 CROWD = 16
 #: Shorter lines are left alone: a few edits would turn them into other lines.
 LEAST_CHARACTERS = 20
-#: A document that repeated lines make up beyond this share of its characters is a copy itself, and left whole.
-MOST_LOST = 0.5
 
 
 def _places(edits: int, cuts: int) -> list[tuple[int, ...]]:
@@ -119,11 +117,9 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """``docs`` with repeated lines taken out of the text, and lines_removed added.
 
     Of lines that are equal or similar, the first stays: that of the smallest
-    key, and there the topmost.  Lines under LEAST_CHARACTERS stay, and so does
-    all of a document that would lose more than MOST_LOST of its characters,
-    since a copied document is better dropped than left in pieces.  No row is
-    dropped; null and empty texts stay as they are.  ``key`` is unique and not
-    null; rows with a null key keep all lines.
+    key, and there the topmost.  Lines under LEAST_CHARACTERS stay.  No row is
+    dropped, even if nothing is left of its text; null and empty texts stay as
+    they are.  ``key`` is unique and not null; rows with a null key keep all lines.
     """
     lines = _lines(docs.where(F.col(key).isNotNull()), key, text)
     groups = similar_lines(lines).where("id <> group").select("id", "group")
@@ -137,13 +133,12 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     exact = distinct.where("copies > 1").join(groups, "id", "left_anti").select("id", "check", "first")
     repeated = broadcast_if_small(near.unionByName(exact))
 
-    later = lines.select("doc", "at", "size", "id", "check").join(repeated, ["id", "check"]).where(place != F.col("first"))
-    removed = later.groupBy("doc").agg(F.collect_set("at").alias("removed"), F.sum("size").alias("lost"))
+    later = lines.select("doc", "at", "id", "check").join(repeated, ["id", "check"]).where(place != F.col("first"))
+    removed = later.groupBy("doc").agg(F.collect_set("at").alias("removed"))
 
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("held"))
     whole = F.col(f"held.`{text}`")
     found = held.join(removed, F.col(f"held.`{key}`") == F.col("doc"), "left")
-    found = found.withColumn("removed", F.when(F.col("lost") <= F.length(whole) * MOST_LOST, F.col("removed")))
     rest = F.filter(F.split(whole, "\n"), lambda line, at: ~F.array_contains(F.col("removed"), at))
     cleaned = F.when(F.col("removed").isNull(), whole).otherwise(F.array_join(rest, "\n"))
     columns = [cleaned.alias(c) if c == text else F.col(f"held.`{c}`") for c in docs.columns if c != "lines_removed"]

@@ -83,6 +83,12 @@ def test_repeated_lines(spark):
     assert [r.text for r in found] == [texts[0], f"{own[1]}\n", texts[2], None]
 
 
+def test_repeated_lines_go_whatever_their_share(spark):
+    line = "This line stands in many documents"
+    found = line_dedup.without_repeated_lines(table(spark, [line, f"{line}\nown", line])).orderBy("doc_id").collect()
+    assert [(r.text, r.lines_removed) for r in found] == [(line, 0), ("own", 1), ("", 1)]
+
+
 def test_similar_lines_of_one_template(spark):
     # Made-up notices: all share their middle, and each has one partner within two edits.
     names = [" ".join(words(seed, 4)) for seed in range(300)]
