@@ -7,7 +7,8 @@ is smoothed by all data) was found to use a language.  Host priors come from a
 first pass over all texts by grouped counts.
 
 The text model is fitted on a sample of labelled rows of bounded size; all other
-counts cover all rows.
+counts cover all rows.  A text that fits every language worse than n-grams
+drawn at random would is in none of them, whatever is declared.
 """
 
 from __future__ import annotations
@@ -71,13 +72,13 @@ LETTERS = _letters()
 
 @dataclass
 class TextModel:
-    """Log-likelihoods of each trigram cell per language."""
+    """Log-likelihoods of each trigram cell per language, and last by chance."""
 
     languages: list[str]
-    table: np.ndarray  # cells x languages
+    table: np.ndarray  # cells x (languages + 1)
 
     def scores(self, text: Column) -> Column:
-        """Log-likelihood of the text per language, zeros where it has no letters; null counts as empty."""
+        """Log-likelihood of the text per language and last by chance, zeros where it has no letters; null counts as empty."""
         table = self.table
 
         @F.arrow_udf("array<double>")
@@ -132,7 +133,8 @@ def fit(rows: DataFrame, text: str, label: str, fitted_rows: int = FITTED_ROWS)
     table = np.full((CELLS, len(languages)), 0.5)
     place = {language: i for i, language in enumerate(languages)}
     table[found["cell"], found["label"].map(place)] += found["seen"]
-    return TextModel(languages, (TRIGRAM_WEIGHT * np.log(table / table.sum(axis=0))).astype(np.float32))
+    shares = np.column_stack([table / table.sum(axis=0), np.full(CELLS, 1 / CELLS)])
+    return TextModel(languages, (TRIGRAM_WEIGHT * np.log(shares)).astype(np.float32))
 
 
 def _shares(of: str, counts: Column, wider: Column) -> Column:
@@ -179,9 +181,9 @@ def identify(
 
     ``declared`` is the language named by the markup, ``address`` the one that
     the address hints at; both as in the model's languages, or null.  A row is
-    kept when its text has letters and the best language's posterior reaches
-    LEAST_POSTERIOR; null, empty and letterless texts have no language and are
-    not kept, whatever is declared.  Ties go to the first language by name.
+    kept when its text fits some language better than chance and the best
+    language's posterior reaches LEAST_POSTERIOR; other texts, and null, empty and
+    letterless ones, have no language and are not kept, whatever is declared.  Ties go to the first language by name.
     Rows that repeat a key are judged one by one.
     """
     languages = model.languages
@@ -196,7 +198,8 @@ def identify(
             (site if site is not None else none).alias("site"),
             model.scores(F.col(text)).alias("scores"),
         )
-    ).withColumn("voted", F.when(F.array_min("scores") < 0, best(F.col("scores"))))
+    ).withColumns({"scores": F.slice("scores", 1, len(languages)), "chance": F.element_at("scores", -1)})
+    scored = scored.withColumn("voted", F.when(F.array_max("scores") > F.col("chance"), best(F.col("scores"))))
     priors = host_priors(scored, languages)
     fused = scored.join(
         priors, F.col("site").eqNullSafe(F.col("of_site")) & F.col("host").eqNullSafe(F.col("of_host"))

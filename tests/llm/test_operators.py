@@ -129,6 +129,20 @@ def test_languages_on_held_out_rows(spark, data_dir):
     assert found.where("language = lang").count() >= 0.95 * found.count()
 
 
+def test_texts_in_no_known_language_are_rejected(spark, data_dir):
+    model = language_id.fit(spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")), "text", "lang")
+    texts = [
+        "This morning we went to the shop and bought bread, milk and a little cheese for our breakfast",
+        "Сегодня утром мы пошли в магазин и купили хлеб, молоко и немного сыра",
+        "Dzisiaj rano poszliśmy do sklepu i kupiliśmy chleb, mleko oraz trochę sera na śniadanie",
+        "今朝私たちは店に行ってパンと牛乳を買いました",
+        "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=600)),
+        "123 !",
+    ]
+    found = language_id.identify(table(spark, texts), model, "doc_id", "text", declared=F.lit("en")).orderBy("doc_id").collect()
+    assert [(r.language, r.kept) for r in found] == [("en", True)] + [(None, False)] * 5
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "text"), (3, "a/d.txt", "Licensed under the Apache License, Version 2.0."), (4, "e.txt", None)]
     found = licences.file_licences(spark.createDataFrame(files, "id long, path string, text string"), "id", "path", "text").orderBy("id").collect()
