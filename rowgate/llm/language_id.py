@@ -6,8 +6,8 @@ that the address hints at, and how often the host (smoothed by its site, which
 is smoothed by all data) was found to use a language.  Host priors come from a
 first pass over all texts by grouped counts.
 
-The text model is fitted on a sample of labelled rows of bounded size; all other
-counts cover all rows.  A text that fits every language worse than n-grams
+The text model is fitted on a sample of each label's rows, of bounded size; all
+other counts cover all rows.  A text that fits every language worse than n-grams
 drawn at random would is in none of them, whatever is declared.
 """
 
@@ -101,14 +101,15 @@ class TextModel:
 def fit(rows: DataFrame, text: str, label: str, fitted_rows: int = FITTED_ROWS) -> TextModel:
     """A text model from about ``fitted_rows`` labelled rows, drawn at random; null labels are left out.
 
-    Each task sends one count per language and cell it has seen.  Labels are
+    Every label has an equal part in them, or all of its rows if it has fewer, so
+    that rare languages are known however many rows there are.  Each task sends one count per language and cell it has seen.  Labels are
     expected to be a short list of languages.
     """
     labelled = rows.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    total = labelled.count()
     sample = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"))
-    if total > fitted_rows:
-        sample = sample.sample(fitted_rows / total, seed=3)
+    totals = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    if sum(totals.values()) > fitted_rows:
+        sample = sample.sampleBy("label", {name: min(1.0, fitted_rows / len(totals) / total) for name, total in totals.items()}, seed=3)
 
     def count(batches):
         counts: dict[str, np.ndarray] = {}

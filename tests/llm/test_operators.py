@@ -143,6 +143,11 @@ def test_texts_in_no_known_language_are_rejected(spark, data_dir):
     assert [(r.language, r.kept) for r in found] == [("en", True)] + [(None, False)] * 5
 
 
+def test_rare_languages_stay_known_in_a_small_sample(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") == 7, "xx").otherwise("en").alias("lang"), F.lit("some text").alias("text"))
+    assert language_id.fit(rows, "text", "lang", fitted_rows=100).languages == ["en", "xx"]
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "text"), (3, "a/d.txt", "Licensed under the Apache License, Version 2.0."), (4, "e.txt", None)]
     found = licences.file_licences(spark.createDataFrame(files, "id long, path string, text string"), "id", "path", "text").orderBy("id").collect()
