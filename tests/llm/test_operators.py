@@ -148,6 +148,20 @@ def test_rare_languages_stay_known_in_a_small_sample(spark):
     assert language_id.fit(rows, "text", "lang", fitted_rows=100).languages == ["en", "xx"]
 
 
+def test_full_licence_texts_and_wrapped_headers(spark):
+    texts = dict(licences.full_texts())
+    header = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+import os
+"""
+    files = [(i, f"{name}/COPYING", f"Copyright (c) 2020 A. Writer\n\n{text}") for i, (name, text) in enumerate(texts.items())]
+    files.append((len(files), "a.py", header))
+    found = licences.file_licences(spark.createDataFrame(files, "id long, path string, text string"), "id", "path", "text").orderBy("id").collect()
+    assert [r.licence for r in found] == [*texts, "GPL-2.0"]
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "text"), (3, "a/d.txt", "Licensed under the Apache License, Version 2.0."), (4, "e.txt", None)]
     found = licences.file_licences(spark.createDataFrame(files, "id long, path string, text string"), "id", "path", "text").orderBy("id").collect()
