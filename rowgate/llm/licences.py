@@ -85,7 +85,7 @@ def _weights(passages: DataFrame, by: list[str], frequencies: DataFrame, unseen:
 def match_templates(
     spark: SparkSession, passages: DataFrame, known_texts: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_COSINE
 ) -> DataFrame:
-    """(passage, licence, cosine) of the template nearest to each distinct passage that has one near enough.
+    """(digest, licence, cosine) of the template nearest to each of the ``passages`` (digest, passage) that has one near enough.
 
     Ties go to the licence first by name.
     """
@@ -96,11 +96,11 @@ def match_templates(
     frequencies = spread.groupBy("term").agg(idf.alias("idf"))
     unseen = log(1.0 + len(known_texts)) + 1
     known = _weights(templates, ["template", "licence"], frequencies, unseen).withColumnRenamed("weight", "known")
-    given = _weights(passages.distinct(), ["passage"], frequencies, unseen)
-    cosines = given.join(F.broadcast(known), "term").groupBy("passage", "template", "licence").agg(F.sum(F.col("weight") * F.col("known")).alias("cosine"))
+    given = _weights(passages.dropDuplicates(["digest"]), ["digest"], frequencies, unseen)
+    cosines = given.join(F.broadcast(known), "term").groupBy("digest", "template", "licence").agg(F.sum(F.col("weight") * F.col("known")).alias("cosine"))
     best = F.min(F.struct((-F.round("cosine", 9)).alias("order"), "licence")).alias("best")
-    found = cosines.where(F.col("cosine") >= least).groupBy("passage").agg(best)
-    return found.select("passage", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("cosine"))
+    found = cosines.where(F.col("cosine") >= least).groupBy("digest").agg(best)
+    return found.select("digest", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("cosine"))
 
 
 def file_licences(files: DataFrame, key: str, path: str, text: str) -> DataFrame:
@@ -123,10 +123,11 @@ def file_licences(files: DataFrame, key: str, path: str, text: str) -> DataFrame
         return F.transform(found, lambda passage: F.struct(F.lit(rank).alias("rank"), passage.alias("passage")))
 
     noticed = files.where(F.col(text).rlike(NOTICE))
-    notices = checkpointed(noticed.select(F.col(key).alias("id"), F.inline(F.concat(ranked(0, whole), ranked(1, joined), ranked(2, lines)))))
+    notices = checkpointed(noticed.select(F.col(key).alias("id"), F.inline(F.concat(ranked(0, whole), ranked(1, joined), ranked(2, lines)))).withColumn("digest", F.sha2("passage", 256)))
     texts, shorter = notices.where("rank = 0"), notices.where("rank > 0")
-    matched = texts.join(match_templates(spark, texts.select("passage"), full_texts(), LEAST_TEXT_COSINE), "passage")
-    matched = matched.unionByName(shorter.join(match_templates(spark, shorter.select("passage")), "passage"))
+    matched = texts.join(match_templates(spark, texts.select("digest", "passage"), full_texts(), LEAST_TEXT_COSINE), "digest").select("id", "rank", "licence", "cosine")
+    notice = shorter.join(match_templates(spark, shorter.select("digest", "passage")), "digest")
+    matched = matched.unionByName(notice.select("id", "rank", "licence", "cosine"))
     best = F.min(F.struct("rank", (-F.col("cosine")).alias("order"), "licence")).alias("best")
     own = matched.groupBy("id").agg(best).select("id", "best.rank", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("cosine"))
     own = checkpointed(own)
