@@ -22,21 +22,20 @@ from functools import lru_cache
 from math import inf
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowgate.llm.token_table import TokenTable, each_list, packed_lists
+
 #: How the vocabulary's byte-level pre-tokeniser splits text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that SPLIT never crosses; cheap to find, and most of them repeat.  White
 #: space as Unicode defines it, which leaves out the separators 1C to 1F.
 PIECES = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
-#: Encoded pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
-#: Tokens that are decoded at a time.
-DECODED_AT_ONCE = 1 << 19
+#: Encoded pieces, and pairs of tokens, that a Python worker remembers before it starts afresh.
+REMEMBERED = 150_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -46,17 +45,31 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class Tokens:
+    """Ids of a byte-level BPE file's tokens and special tokens; tokens are bytes seen as Latin-1 text."""
+
+    def __init__(self, described: dict) -> None:
+        self.to_byte = byte_characters()
+        self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
+        self.ids = {self.as_text(t): i for t, i in described["model"]["vocab"].items() if t not in self.special}
+
+    def as_text(self, token: str) -> str:
+        return "".join(chr(self.to_byte[c]) for c in token)
+
+
+def described(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of a byte-level BPE file; words are bytes seen as Latin-1 text."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            described = json.load(file)
-        to_byte = byte_characters()
-        as_text = lambda token: "".join(chr(to_byte[c]) for c in token)
-        special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        ids = {as_text(t): i for t, i in described["model"]["vocab"].items() if t not in special}
-        pairs = [m if isinstance(m, list) else m.split(" ") for m in described["model"]["merges"]]
+        content = described(path)
+        tokens = Tokens(content)
+        special, ids, as_text = tokens.special, tokens.ids, tokens.as_text
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in content["model"]["merges"]]
         merges = [(ids[as_text(left)], ids[as_text(right)]) for left, right in pairs]
 
         self.special = special
@@ -71,14 +84,6 @@ class Vocabulary:
                 self.automaton.add_word(text, (token, len(text)))
         self.automaton.make_automaton()
 
-        # The offset table: all tokens' bytes in a row, and where each begins.
-        pieces = {i: text.encode("latin-1") for i, text in texts.items()}
-        pieces |= {i: text.encode("utf-8") for text, i in special.items()}
-        in_order = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
-        self.all_bytes = np.frombuffer(b"".join(in_order), dtype=np.uint8)
-        self.lengths = np.array([len(p) for p in in_order], dtype=np.int64)
-        self.offsets = np.cumsum(self.lengths) - self.lengths
-
     def edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
         """Tokens that lie at one edge of ``token`` while it forms: (token, rank that makes it, rank that hides it)."""
         found, hidden = [], inf
@@ -172,14 +177,20 @@ def encoder(path: str) -> Encoder:
     return Encoder(Vocabulary(path))
 
 
+@lru_cache(maxsize=2)
+def token_table(path: str) -> TokenTable:
+    """Bytes of every token, special tokens by name; far smaller than what encoding needs."""
+    tokens = Tokens(described(path))
+    pieces = {i: text.encode("latin-1") for text, i in tokens.ids.items()}
+    return TokenTable(pieces | {i: text.encode("utf-8") for text, i in tokens.special.items()})
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids of a text column as an array; an empty array for null or empty text."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        packed = [encoder(path).encode(t) if t else b"" for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return packed_lists([encoder(path).encode(t.as_py() or "") for t in texts])
 
     return ids(text)
 
@@ -192,17 +203,7 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        table = encoder(path).vocabulary
-        tokens = lists.flatten().to_numpy(zero_copy_only=False)
-        borders = np.asarray(lists.offsets) - lists.offsets[0].as_py()
-        parts = []
-        for start in range(0, len(tokens), DECODED_AT_ONCE):
-            some = tokens[start : start + DECODED_AT_ONCE]
-            lengths = table.lengths[some]
-            shifts = table.offsets[some] - (np.cumsum(lengths) - lengths)
-            parts.append(table.all_bytes[np.repeat(shifts, lengths) + np.arange(lengths.sum())].tobytes())
-        every = b"".join(parts)
-        ends = np.concatenate([[0], np.cumsum(table.lengths[tokens])])[borders]
-        return pa.array([every[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+        table = token_table(path)
+        return each_list(lists, lambda tokens: table.bytes_of(tokens).decode("utf-8", "replace"))
 
     return texts(F.coalesce(ids, F.array().cast("array<int>")))

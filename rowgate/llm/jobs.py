@@ -7,16 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import bpe, exact, html_text, language_id, line_dedup, minhash, mixing, sharding, vectors
+from rowgate.llm import bpe, exact, html_text, language_id, line_dedup, minhash, mixing, piece_bpe, sharding, vectors
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
-def vocabulary_path() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +55,19 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count of every document's SentencePiece tokens, with digests of their ids and of the text decoded from them."""
+    path = vocabulary_path(PIECE_VOCABULARY)
+    encoded = read_input(spark, tables_dir, "documents").select("doc_id", piece_bpe.encode(F.col("text"), path).alias("ids"))
+    decoded = encoded.withColumn("decoded", piece_bpe.decode(F.col("ids"), path))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        piece_bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document from its text, its declared language and its source."""
     docs = read_input(spark, tables_dir, "documents")
