@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import bpe, exact, html_text, language_id, line_dedup, minhash, mixing, piece_bpe, sharding, vectors
+from rowgate.llm import bpe, exact, html_text, language_id, line_dedup, merkle, minhash, mixing, piece_bpe, sharding, vectors
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
@@ -68,6 +69,26 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its proof in the manifest of all, checked against a copy in which some texts have changed.
+
+    In the copy, a fifth of the documents have their capital letters lowered.
+    A document is verified when its copy leads to the manifest's root.
+    """
+    docs = read_input(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    copies = docs.withColumn("copy", F.when(changed, lowered).otherwise(F.col("text")))
+    copy = merkle.row_digest([*columns[:-1], "copy"])
+    found = merkle.proofs(merkle.manifest(copies, "doc_id", "source", merkle.row_digest(columns), claimed=copy))
+    folded = merkle.folded(F.col("claimed"), F.col("path"))
+    found = found.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document from its text, its declared language and its source."""
     docs = read_input(spark, tables_dir, "documents")
