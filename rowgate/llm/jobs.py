@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm import bpe, exact, html_text, language_id, line_dedup, merkle, minhash, mixing, piece_bpe, sharding, vectors
+from rowgate.llm import bpe, exact, hard_negatives as mining, html_text, language_id, line_dedup, merkle, minhash, mixing, piece_bpe, sharding, vectors
 from rowgate.sources.tables import read_input
 
 SHARDS = 16
@@ -128,6 +128,19 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     return vectors.near_duplicate_vectors(read_input(spark, tables_dir, "embeddings"))
 
 
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector and each of its closest neighbours of the same label, the closest ones of other labels.
+
+    A seventh of the labels is changed first, as wrongly labelled rows would be.
+    """
+    rows = read_input(spark, tables_dir, "embeddings").select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(x * 256))).alias("embedding"),
+    )
+    return mining.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.main_texts(read_input(spark, tables_dir, "pages"))
