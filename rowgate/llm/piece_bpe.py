@@ -4,9 +4,12 @@ A text's characters are its first symbols.  Every pair of neighbours that makes
 a piece of the vocabulary stands on an agenda, best score first and leftmost
 among equals.  The best pair is joined, its new neighbours go on the agenda,
 and so on until no pair is left.  Characters without a piece become their
-bytes' pieces.  Two characters that stand side by side in no piece are never
-joined, so a text is cut there, each part is encoded on its own, and short ones
-are remembered.
+bytes' pieces.
+
+No piece holds a space mark after another character, and some characters are in
+no longer piece at all, so texts are cut there into words that are encoded on
+their own and remembered.  The agendas of a batch's new short words advance
+together: in each turn, every word joins its best pair.
 
 The sentencepiece library reads the model file, normalises texts, and can be
 asked to confirm the result.  The file has to exist at its path on every machine.
@@ -19,6 +22,7 @@ import re
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +34,12 @@ from rowgate.llm.token_table import TokenTable, each_list, packed_lists
 
 #: Stands for a space in pieces.
 SPACE_MARK = "▁"
-#: Encoded parts that a Python worker remembers before it starts afresh, and the longest that it remembers.
-REMEMBERED, LONGEST_REMEMBERED = 200_000, 32
+#: Encoded words that a Python worker remembers before it starts afresh, and the longest that count as short.
+REMEMBERED, SHORT = 300_000, 32
+#: Characters that are encoded at a time, about.
+AT_ONCE = 1 << 20
+#: Stands for a pair that makes no piece.
+NEVER = np.iinfo(np.int64).max
 
 
 @lru_cache(maxsize=2)
@@ -39,8 +47,36 @@ def library(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
+class Places:
+    """Finds numbers in a list of distinct ones by hashing; those that share a slot go to a further table."""
+
+    SLOT_BITS = 18
+
+    def __init__(self, numbers: np.ndarray) -> None:
+        self.numbers, self.tables = numbers, []
+        left = np.arange(len(numbers), dtype=np.int32)
+        while len(left):
+            slots = self.slots(numbers[left], len(self.tables))
+            table = np.zeros(1 << self.SLOT_BITS, np.int32)
+            table[slots] = left
+            self.tables.append(table)
+            left = left[table[slots] != left]
+
+    def slots(self, numbers: np.ndarray, table: int) -> np.ndarray:
+        factor = np.uint64(0x9E3779B97F4A7C15 * (2 * table + 1) & 0xFFFFFFFFFFFFFFFF)
+        return numbers.astype(np.uint64) * factor >> np.uint64(64 - self.SLOT_BITS)
+
+    def find(self, numbers: np.ndarray) -> np.ndarray:
+        """The place of each number; any place for one that is not in the list."""
+        found = self.tables[0][self.slots(numbers, 0)]
+        for i, table in enumerate(self.tables[1:], 1):
+            here = table[self.slots(numbers, i)]
+            found = np.where(self.numbers[here] == numbers, here, found)
+        return found
+
+
 class PieceEncoder(dict):
-    """Parts of normalised text with their token ids as packed 32-bit integers; fills itself on demand."""
+    """Words with their token ids as packed 32-bit integers; fills itself on demand."""
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -52,13 +88,30 @@ class PieceEncoder(dict):
             raise ValueError(f"{path} has unused pieces, which this encoder does not support")
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.order = {piece: -model.get_score(i) for piece, i in self.ids.items()}
-        self.neighbours = {piece[at : at + 2] for piece in self.ids for at in range(len(piece) - 1)}
-        whole = any(pair[1] == SPACE_MARK != pair[0] for pair in self.neighbours)
-        self.words = re.compile("(?s).+" if whole else f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 
-    def merged(self, part: str) -> list[str]:
-        """The pieces and single characters that merging leaves of ``part``."""
-        order, symbols, count = self.order, list(part), len(part)
+        joining = {c for piece in self.ids if len(piece) > 1 for c in piece} - {SPACE_MARK}
+        whole = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.ids)
+        word = f"{SPACE_MARK}*[{re.escape(''.join(sorted(joining)))}]+|{SPACE_MARK}+|." if joining else "."
+        self.words = re.compile(".+" if whole else word, re.DOTALL)
+
+        # The same as numbers: the piece of each character, and of each pair of pieces.
+        self.of_character = np.full(0x110000, -1, np.int64)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.of_character[ord(piece)] = i
+        place = dict(zip(sorted(set(self.order.values())), every))
+        pairs = [
+            (self.ids[piece[:cut]] * len(every) + self.ids[piece[cut:]], place[self.order[piece]], i)
+            for piece, i in self.ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in self.ids and piece[cut:] in self.ids
+        ]
+        self.pairs, self.places, self.made = np.array(pairs or [(-1, 0, 0)], np.int64).T.copy()
+        self.index = Places(self.pairs)
+
+    def merged(self, word: str) -> list[str]:
+        """The pieces and single characters that merging leaves of ``word``."""
+        order, symbols, count = self.order, list(word), len(word)
         left_of, right_of = list(range(-1, count - 1)), list(range(1, count + 1))
         pairs = map(str.__add__, symbols, symbols[1:])
         agenda = [(order[pair], at, pair) for at, pair in enumerate(pairs) if pair in order]
@@ -83,13 +136,9 @@ class PieceEncoder(dict):
                     heappush(agenda, (order[joined], before, joined))
         return [symbol for symbol in symbols if symbol]
 
-    def __missing__(self, part: str) -> bytes:
-        pairs = map(str.__add__, part, part[1:])
-        cuts = [at for at, pair in enumerate(pairs, 1) if pair not in self.neighbours]
-        if cuts:
-            return b"".join([self[part[a:b]] for a, b in zip([0, *cuts], [*cuts, len(part)])])
+    def __missing__(self, word: str) -> bytes:
         tokens = array("i")
-        for symbol in self.merged(part):
+        for symbol in self.merged(word):
             token = self.ids.get(symbol)
             if token is not None:
                 tokens.append(token)
@@ -98,17 +147,60 @@ class PieceEncoder(dict):
             elif not tokens or tokens[-1] != self.model.unk_id():  # a run of unknown characters is one token
                 tokens.append(self.model.unk_id())
         packed = tokens.tobytes()
-        if len(part) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[part] = packed
+        if len(word) <= SHORT:
+            self[word] = packed
         return packed
 
-    def encode(self, text: str) -> bytes:
-        """Packed token ids of a whole text between the begin and end ids."""
-        ends = [array("i", [i]).tobytes() for i in (self.model.bos_id(), self.model.eos_id())]
-        words = self.words.findall(self.model.normalize(text)) if text else []
-        return b"".join([ends[0], *map(self.__getitem__, words), ends[1]])
+    def places_of(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For pairs of pieces at ``at``: their place on the agenda, which ends in ``at``, and the piece they make."""
+        keys = left * self.model.vocab_size() + right
+        found = self.index.find(keys)
+        return np.where(self.pairs[found] == keys, (self.places[found] << 32) + at, NEVER), self.made[found]
+
+    def learn(self, words: list[str]) -> None:
+        """Encode short words together; those with characters that are no pieces are left to be encoded alone."""
+        sizes = np.array([len(word) for word in words])
+        symbols = self.of_character[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        known = np.minimum.reduceat(symbols, np.cumsum(sizes) - sizes) >= 0
+        names = np.flatnonzero(known)
+        symbols, word = symbols[np.repeat(known, sizes)], np.repeat(names, sizes[names])
+        ended: list[tuple[np.ndarray, np.ndarray]] = []
+        at = np.arange(len(symbols))
+        place, made = self.places_of(symbols, np.roll(symbols, -1), at)
+        place[np.append(word[1:] != word[:-1], True)[: len(word)]] = NEVER
+        while len(symbols):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            best = np.minimum.reduceat(place, starts)
+            going = np.repeat(best < NEVER, np.diff(np.append(starts, len(word))))
+            ended.append((word[~going], symbols[~going]))
+            # ``at`` names symbols by where they stood first; joined ones keep the left one's name.
+            left = np.searchsorted(at, best[best < NEVER] & 0xFFFFFFFF)
+            symbols[left] = made[left]
+            going[left + 1] = False
+            left = (np.cumsum(going) - 1)[left]
+            at, symbols, word, place, made = (values[going] for values in (at, symbols, word, place, made))
+            if not len(symbols):
+                break
+            changed = np.concatenate([left, left[left > 0] - 1])
+            right = np.minimum(changed + 1, len(symbols) - 1)
+            place[changed], made[changed] = self.places_of(symbols[changed], symbols[right], at[changed])
+            place[changed[(word[right] != word[changed]) | (right == changed)]] = NEVER
+        word, symbols = (np.concatenate(parts) for parts in zip(*ended)) if ended else (names, symbols)
+        order = np.argsort(word, kind="stable")
+        packed = symbols[order].astype(np.int32).tobytes()
+        ends = np.cumsum(np.bincount(word, minlength=len(words))) * 4
+        self.update((words[i], packed[ends[i - 1] if i else 0 : ends[i]]) for i in names)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of whole texts, each between the begin and end ids."""
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = [self.words.findall(self.model.normalize(text)) if text else [] for text in texts]
+        new = [word for word in set().union(*found).difference(self) if 1 < len(word) <= SHORT]
+        if new:
+            self.learn(new)
+        begin, end = (array("i", [i]).tobytes() for i in (self.model.bos_id(), self.model.eos_id()))
+        return [b"".join([begin, *map(self.__getitem__, words), end]) for words in found]
 
 
 @lru_cache(maxsize=2)
@@ -151,12 +243,24 @@ def decoder(path: str) -> PieceDecoder:
     return PieceDecoder(path)
 
 
+def _in_groups(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts, null as empty, in lists of about AT_ONCE characters or one longer text."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= AT_ONCE:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids of a text column with begin and end ids; null counts as empty."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return packed_lists([encoder(path).encode(t.as_py() or "") for t in texts])
+        return packed_lists([ids for some in _in_groups(texts) for ids in encoder(path).encode(some)])
 
     return ids(text)
 
