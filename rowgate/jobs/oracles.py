@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED = {"gated_orders", "gated_invoices", "scanned_web", "gated_web", "order_schema_checks"}
+SHARED = {"gated_orders", "gated_invoices", "scanned_web", "gated_web", "order_schema_checks", "reprocessed", "web_schema_drift"}
 
 
 def _text(name: str) -> str:

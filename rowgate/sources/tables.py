@@ -3,14 +3,15 @@
 A ``Warehouse`` is a root location plus a format.  Every write replaces the
 dataset (rows and schema) at ``<root>/<name>``; optionally it is also published
 to the session catalog as an external table of the same name, so SQL reports
-can address it by name.  Reads go through ``spark.read`` so Parquet scans get
+can address it by name; names that begin with an underscore are for the
+library's own use and are not published.  Reads go through ``spark.read`` so Parquet scans get
 column pruning and predicate pushdown.
 """
 
 from __future__ import annotations
 
 import hashlib
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,36 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        if self.database:
+        if self.database and not name.startswith("_"):
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.database}`")
             writer.option("path", self.path(name)).saveAsTable(f"`{self.database}`.`{name}`")
         else:
             writer.save(self.path(name))
 
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the dataset ``name`` by what ``change`` makes of its rows.
+
+        The new rows are stored beside the old ones before they take their
+        place.  After a stop in between, the next call or ``finish_rewrite``
+        completes the exchange, so no row is lost.
+        """
+        self.finish_rewrite(name)
+        self.write(change(self.read(name)), f"_next/{name}")
+        self._note_rewrite(name, "stored")
+        self.finish_rewrite(name)
+
+    def finish_rewrite(self, name: str) -> None:
+        """Let the rows that a rewrite has stored take their place, if it stopped before that."""
+        if not self.exists(f"_rewrites/{name}") or self.read(f"_rewrites/{name}").first()["state"] != "stored":
+            return
+        following = self.read(f"_next/{name}")
+        self.write(following, name)
+        self._note_rewrite(name, "placed")
+        self.write(self.spark.createDataFrame([], following.schema), f"_next/{name}")
+
+    def _note_rewrite(self, name: str, state: str) -> None:
+        self.write(self.spark.createDataFrame([(state,)], "state string"), f"_rewrites/{name}")
+
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """Read the stored dataset ``name``; with ``schema``, an empty dataset reads as no rows."""
         reader = self.spark.read.format(self.fmt)
