@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,6 +13,7 @@ from rowgate.functions.timestamps import parse_iso_timestamp, utc_date
 from rowgate.jobs.order_gate import FEED, bronze_from_feed, tagged_from_feed
 from rowgate.operators import duplicates as D
 from rowgate.operators.gate import FAIL, PASS, passed_rows
+from rowgate.operators.medians import group_medians
 from rowgate.operators.profiling import column_profile as profile_columns
 from rowgate.operators.profiling import value_counts
 from rowgate.presets import orders as P
@@ -275,16 +278,14 @@ def dedupe_exact_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_price_outliers(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
     """Passed orders whose unit price is more than ``factor`` times off the product's median price.
 
-    Medians are exact (``percentile`` keeps a value-to-count map per product,
-    merged across tasks) over the product's passed, non-NaN prices; products
-    with fewer than 5 priced rows or a median of 0 are not judged.
+    Medians are exact over the product's passed, non-NaN prices; products with
+    fewer than 5 priced rows or a median of 0 are not judged.
     """
     passed = passed_rows(tagged_from_feed(spark, tables_dir)).select("order_id", "product_id", "unit_price")
     priced = passed.filter(~F.isnan("unit_price"))
-    medians = priced.groupBy("product_id").agg(
-        F.percentile(F.col("unit_price"), 0.5).alias("median_price"),
-        F.count(F.lit(1)).alias("_priced"),
-    ).filter((F.col("_priced") >= 5) & (F.col("median_price") > 0))
+    medians = group_medians(priced, ["product_id"], "unit_price", "median_price", "_priced").filter(
+        (F.col("_priced") >= 5) & (F.col("median_price") > 0)
+    )
     flagged = priced.join(medians, on="product_id").filter(
         (F.col("unit_price") > F.lit(factor) * F.col("median_price"))
         | (F.col("unit_price") < F.col("median_price") / F.lit(factor))
@@ -298,6 +299,48 @@ def product_price_outliers(spark: SparkSession, tables_dir: str, factor: float =
     )
 
 
+def quarantine_aging(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per reason code: quarantined rows, and how long they have waited since landing, in hours.
+
+    Waits end at ``as_of``, by default the latest landing in the feed.  A row
+    counts under each of its codes.
+    """
+    if as_of is None:
+        as_of = _feed(spark, tables_dir).agg(F.max("landed_at")).first()[0]
+    failing = _tagged_with_landing(spark, tables_dir).filter(F.col("quality_status") == FAIL)
+    coded = failing.select(F.explode("reason_codes").alias("check_type"), F.unix_micros("landed_at").alias("_landed"))
+    hours = lambda micros: (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.col(micros)) / F.lit(MICROS_PER_HOUR)
+    oldest = coded.groupBy("check_type").agg(F.min("_landed").alias("_oldest"))
+    return oldest.join(group_medians(coded, ["check_type"], "_landed", "_median", "rows"), "check_type").select(
+        "check_type",
+        "rows",
+        F.timestamp_micros("_oldest").alias("oldest_landed_at"),
+        hours("_median").alias("median_wait_hours"),
+        hours("_oldest").alias("max_wait_hours"),
+    )
+
+
+def producer_reject_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines with their raw values and reasons, stored by landed file so that each producer gets its own.
+
+    Every run judges all landed files and replaces all rejects: a later file
+    can turn a line of an earlier one into a duplicate.  Rows of a file are
+    kept together unless there are too many for one task.
+    """
+    raw = [c for c in _feed(spark, tables_dir).columns if c not in P.LANDING_COLUMNS]
+    bronze = bronze_from_feed(spark, tables_dir).withColumn("_raw", F.struct(*raw))
+    failing = P.tag(P.standardize(bronze, keep=("line_no", "_raw"))).filter(F.col("quality_status") == FAIL)
+    # Rows of one line are copies of each other, so all of them fail or none does.
+    lines = failing.groupBy(F.col("_source_file").alias("source_file"), "line_no").agg(
+        F.first("_raw").alias("_raw"), F.first("reason_codes").alias("reason_codes"), F.count(F.lit(1)).alias("deliveries")
+    )
+    rejects = lines.select("source_file", "line_no", "_raw.*", "reason_codes", "deliveries")
+    wh = Warehouse(spark, job_root(spark, "producer_reject_files", tables_dir))
+    by_file = rejects.withColumn("landed_file", F.col("source_file")).hint("rebalance", "landed_file")
+    wh.write(by_file, "producer_rejects", partition_by=["landed_file"])
+    return wh.read("producer_rejects", schema=by_file.schema).select(*rejects.columns)
+
+
 __all__ = [
     "column_profile",
     "customer_quality_scorecard",
@@ -306,7 +349,9 @@ __all__ = [
     "late_arrivals_by_day",
     "manifest_reconciliation",
     "pass_rate_drop_alerts",
+    "producer_reject_files",
     "product_price_outliers",
+    "quarantine_aging",
     "quality_by_source_file",
     "quality_trend_by_landing_day",
     "reason_cooccurrence",

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.jobs.order_gate import tagged_from_feed
+from rowgate.contract import Contract
+from rowgate.functions.timestamps import utc_date
+from rowgate.jobs.order_gate import bronze_from_feed, tagged_from_feed
 from rowgate.operators import aggregates as A
-from rowgate.operators.gate import passed_rows
+from rowgate.operators.conform import conform_columns
+from rowgate.operators.gate import PASS, passed_rows
+from rowgate.operators.revisions import volume_revisions
 from rowgate.presets import orders as P
 from rowgate.sources.tables import Warehouse, job_root
 
@@ -43,3 +47,18 @@ def revenue_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` customers with the highest approved net revenue, ties at the k-th place kept."""
     return A.top_by_revenue(passed_from_feed(spark, tables_dir), k=k, key_is_unique=True)
+
+
+def daily_volume_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each order date's volume was revised by every landing date that changed it."""
+    silver = conform_columns(bronze_from_feed(spark, tables_dir), Contract(P.ORDER_CONTRACT.fields, ("landed_at",)))
+    alone = P.tag(silver.withColumn(P.DUPLICATE_FLAG, F.lit(False)))
+    return volume_revisions(
+        alone.select(
+            "order_id",
+            utc_date(F.col("order_ts")).alias("order_date"),
+            utc_date(F.col("landed_at")).alias("landing_date"),
+            "order_amount",
+            (F.col("quality_status") == PASS).alias("good"),
+        )
+    )
