@@ -7,11 +7,13 @@ stages before its own too, so what it returns follows the input as it is now.
 from __future__ import annotations
 
 import datetime as dt
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowgate.jobs.order_gate import bronze_from_feed
 from rowgate.plans import stages as S
+from rowgate.plans.amendments import erase_customers, resolve_duplicates
 from rowgate.plans.reports import run_report
 from rowgate.presets import orders as P
 from rowgate.sources.tables import Warehouse, job_root
@@ -83,3 +85,34 @@ def report_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SQL report: stored metric rows, newest metric date first, then by check type."""
     return _reported(spark, tables_dir, "report_quality_trend")
+
+
+def publish_run_to_catalog(
+    spark: SparkSession,
+    tables_dir: str,
+    schema_name: str = "order_quality",
+    run_id: str = P.DEFAULT_RUN_ID,
+    run_ts: dt.datetime = P.DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Run all stages and publish their tables under ``schema_name``; every published column with its table's rows.
+
+    A table of the same name is replaced, columns included; other tables of the
+    schema stay.
+    """
+    wh = Warehouse(spark, job_root(spark, f"published_{schema_name}", tables_dir), database=schema_name)
+    S.run_staged(wh, "all", _source(spark, tables_dir, run_ts), run_id, run_ts)
+    return S.published_columns(spark, schema_name)
+
+
+def erase_customer_orders(spark: SparkSession, tables_dir: str, customer_ids: Sequence[str] = ("CU-00077777",)) -> DataFrame:
+    """Run all stages, then erase the customers from the stored tables; row counts before and after."""
+    wh = Warehouse(spark, job_root(spark, "erase_customer_orders", tables_dir))
+    S.run_staged(wh, "all", _source(spark, tables_dir, P.DEFAULT_RUN_TS), P.DEFAULT_RUN_ID, P.DEFAULT_RUN_TS)
+    return erase_customers(wh, customer_ids, P.DEFAULT_RUN_ID)
+
+
+def resolve_duplicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run all stages, then let the latest version of every order that was sent repeatedly stand for it if it is good."""
+    wh = Warehouse(spark, job_root(spark, "resolve_duplicate_orders", tables_dir))
+    S.run_staged(wh, "all", _source(spark, tables_dir, P.DEFAULT_RUN_TS), P.DEFAULT_RUN_ID, P.DEFAULT_RUN_TS)
+    return resolve_duplicates(wh, P.DEFAULT_RUN_ID, P.DEFAULT_RUN_TS)

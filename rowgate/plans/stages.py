@@ -173,3 +173,14 @@ def table_counts(wh: Warehouse) -> DataFrame:
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def published_columns(spark: SparkSession, schema_name: str) -> DataFrame:
+    """One row per column of the published stage tables, read by name, with its type and the table's row count."""
+    described = None
+    for name in P.STAGE_TABLES:
+        table = spark.table(f"`{schema_name}`.`{name}`")
+        columns = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type")) for f in table.schema]
+        one = table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)), "row_count")
+        described = one if described is None else described.unionByName(one)
+    return described

@@ -17,6 +17,20 @@ from rowgate.presets import orders as P
 SOURCE_LABEL = "invoice_lines"
 CANCELLATION_PREFIX = "C"
 
+# Header names of the export's CSV files, and the invoice-line columns they fill.
+CSV_COLUMNS = {
+    "InvoiceNo": "invoice_no",
+    "StockCode": "stock_code",
+    "Description": "description",
+    "Quantity": "quantity",
+    "InvoiceDate": "invoice_date",
+    "UnitPrice": "unit_price",
+    "CustomerID": "customer_no",
+    "Country": "country",
+}
+# Invoice-line columns that aren't text.
+LINE_TYPES = {"quantity": "bigint", "unit_price": "double", "customer_no": "bigint"}
+
 _INVOICE_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
@@ -48,3 +62,8 @@ def map_invoice_lines(lines: DataFrame) -> DataFrame:
         F.lit(SOURCE_LABEL).alias("_source_file"),
     )
     return flag_duplicates(mapped, [P.KEY], P.DUPLICATE_FLAG)
+
+
+def typed_invoice_lines(texts: DataFrame) -> DataFrame:
+    """Invoice lines from text columns; numbers that can't be read are NULL."""
+    return texts.withColumns({name: F.col(name).try_cast(kind) for name, kind in LINE_TYPES.items()})
