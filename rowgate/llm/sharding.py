@@ -3,7 +3,9 @@
 Every shard owns several points on a ring of hash values; a row belongs to the
 next point clockwise from the hash of its key.  A shard takes no more rows
 than its capacity, and rows beyond it go on clockwise to the next shard with
-room.  Rows and ring points are sorted together, so the rank of a point tells
+room.  A shard's points depend on its number alone, so one more shard takes
+rows from the arcs it cuts and leaves most others where they are.  Rows and
+ring points are sorted together, so the rank of a point tells
 how many rows lie before it: the overflow is settled on one count per point,
 and every row finds its shard by its rank.
 """
@@ -67,7 +69,7 @@ def shard_rows(rows: DataFrame, key: str, shards: int, slack: float = 0.0) -> Da
     )
     points = spark.range(shards * POINTS_PER_SHARD).select(
         F.xxhash64(F.lit("ring point"), F.col("id")).alias("at"),
-        (F.col("id") % shards).cast("int").alias("owner"),
+        F.floor(F.col("id") / POINTS_PER_SHARD).cast("int").alias("owner"),
         F.lit(-1.0).alias("tie"),
         F.lit(None).cast(held.schema["held"].dataType).alias("held"),
     )
