@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from rowgate.llm.storage import checkpointed
 from rowgate.llm.words import SPACE
 
-RADIX = 256
+#: Runs that a round merges into one.
+RADIX = 8
 
 
 def normalised(text: Column) -> Column:
