@@ -1,8 +1,9 @@
 """Licences of files: notices matched to templates, and inheritance along directories.
 
 Notices are compared with usual ones, and licence files as a whole with full
-licence texts, by the cosine of sparse TF-IDF vectors.  A file without a notice of its own takes the
-licence of the nearest directory above it that holds a licence file.
+licence texts, by the cosine of sparse TF-IDF vectors.  A file without a notice
+of its own takes the licence of the nearest directory above it that holds a
+licence file.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from rowgate.llm.storage import broadcast_if_small, checkpointed
 
+#: Says nothing of terms, which often stand right below it.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 #: Usual notices of common licences, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -41,7 +44,7 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Released into the public domain under CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    (RESERVED, "All rights reserved"),
 ]
 #: A line that has none of these words is no notice.
 NOTICE = r"(?i)licen[sc]|copyright|permission|redistribut|rights reserved|public domain"
@@ -108,8 +111,9 @@ def file_licences(files: DataFrame, key: str, path: str, text: str) -> DataFrame
 
     A file's own notice counts first; of several, the one nearest to its
     template.  The full text of a licence file outranks its notices, and a notice
-    over several lines outranks single lines.  inherited_from is the directory whose licence file decides for a
-    file without one.  Null, empty and unlicensed texts inherit like others; a
+    over several lines outranks single lines; "all rights reserved" counts only
+    if nothing else is found.  inherited_from is the directory whose licence
+    file decides for a file without one.  Null, empty and unlicensed texts inherit like others; a
     null path inherits nothing.  Of several licence files in a directory the
     nearest match counts.  Keys are unique and not null.
     """
@@ -127,7 +131,8 @@ def file_licences(files: DataFrame, key: str, path: str, text: str) -> DataFrame
     texts, shorter = notices.where("rank = 0"), notices.where("rank > 0")
     matched = texts.join(match_templates(spark, texts.select("digest", "passage"), full_texts(), LEAST_TEXT_COSINE), "digest").select("id", "rank", "licence", "cosine")
     notice = shorter.join(match_templates(spark, shorter.select("digest", "passage")), "digest")
-    matched = matched.unionByName(notice.select("id", "rank", "licence", "cosine"))
+    rank = F.when(F.col("licence") == RESERVED, 3).otherwise(F.col("rank")).alias("rank")
+    matched = matched.unionByName(notice.select("id", rank, "licence", "cosine"))
     best = F.min(F.struct("rank", (-F.col("cosine")).alias("order"), "licence")).alias("best")
     own = matched.groupBy("id").agg(best).select("id", "best.rank", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("cosine"))
     own = checkpointed(own)

@@ -41,6 +41,24 @@ def test_shards_are_even_despite_a_hot_key(spark):
     assert all(r.n == r.s == r.m + 1 for r in counts)
 
 
+def test_one_more_shard_moves_few_rows(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("key"))
+    before, after = (sharding.shard_rows(rows, "key", shards) for shards in (16, 17))
+    moved = before.join(after.withColumnRenamed("shard", "then"), "key").where("shard <> then")
+    assert moved.count() < 2000
+
+
+def test_exact_duplicates_over_many_runs(spark):
+    # A third of all rows are copies of one text; the runs take several rounds to merge.
+    texts = [None if i % 7 == 0 else "same  text" if i % 3 == 0 else f"text {i % 50}" for i in range(900)]
+    found = exact.exact_duplicates(table(spark, texts).repartition(70)).collect()
+    groups = {}
+    for i, text in enumerate(texts):
+        groups.setdefault((text or "").replace("  ", " "), []).append(i)
+    expected = {(i, same[0], len(same), i == same[0]) for same in groups.values() for i in same}
+    assert {tuple(r)[:4] for r in found} == expected
+
+
 def test_mixture_meets_its_targets(spark):
     docs = table(spark, [" ".join(words(i, 20 + i)) for i in range(30)] + [None, ""])
     rows = mixing.mixture(docs).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
@@ -166,3 +184,29 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "text"), (3, "a/d.txt", "Licensed under the Apache License, Version 2.0."), (4, "e.txt", None)]
     found = licences.file_licences(spark.createDataFrame(files, "id long, path string, text string"), "id", "path", "text").orderBy("id").collect()
     assert [(r.licence, r.inherited_from) for r in found] == [("MIT", None), ("MIT", "a"), ("Apache-2.0", None), (None, None)]
+
+
+def test_usual_headers(spark):
+    # Headers as they stand in source files, below a copyright line.
+    headers = {
+        "BSD-3-Clause": """# Copyright (c) 2020, The Authors. All rights reserved.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+""",
+        "MIT": """/* Copyright (c) 2020 A. Writer. All rights reserved.
+ *
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction.
+ */
+""",
+        "Apache-2.0": """// Copyright 2020 The Authors. All rights reserved.
+// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+""",
+        "LicenseRef-All-Rights-Reserved": "# Copyright 2020 A. Writer\n# All rights reserved.\n",
+    }
+    files = [(i, f"d{i}/a.py", text) for i, text in enumerate(headers.values())]
+    found = licences.file_licences(spark.createDataFrame(files, "id long, path string, text string"), "id", "path", "text").orderBy("id").collect()
+    assert [r.licence for r in found] == [*headers]
