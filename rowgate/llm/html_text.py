@@ -4,26 +4,35 @@ Every element's subtree (its tags, classes and text) is hashed, and Spark counts
 on how many pages of a host each hash occurs.  Subtrees that recur on many pages
 of their host belong to its template and are deleted, with all that names itself
 as something else than the article: navigation, adverts, forms, comments and so
-on.  Paragraphs and headings of an article are never taken for template, since
-sites also repeat passages within their articles.
+on.  Paragraphs, headings, lists and tables of an article are never taken for
+template, since sites also repeat passages within their articles.
+
+Reading a page takes time in proportion to its length, malformed ones included.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.llm.storage import checkpointed
+
 #: A subtree is template from this many pages of its host on, and from this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: Tasks that share the pages of a host.
+SHARES = 64
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>""", re.S | re.I
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)(?:((?:[^>"']|"[^"]*"|'[^']*')*+)>|([^>]*)>)""", re.S | re.I
 )
+#: The same for the rest of a page in which a quote has no end.
+UNQUOTED = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)([^>]*)()>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""", re.I)
 
@@ -40,16 +49,23 @@ BLOCKS = set(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+#: Parts of an article that may stand in many articles of a site.
+REPEATABLE = PROSE | LISTS | set("li dt dd caption thead tbody tfoot tr td th".split())
 
-#: Elements that are no part of an article, and first words of classes, ids and roles that say so.
+#: Elements that are no part of an article.
 ASIDE = RAW | set("head nav footer aside form button select input label svg canvas object audio video template dialog menu".split())
-ASIDE_NAMES = re.compile(
+#: Classes, ids and roles made of words that say so, and of words for places and parts of a page.
+ASIDE_WORD = (
     r"(?:ads?|adsense|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
     r"newsletter|subscribe|signup|login|search|menu|nav|navbar|navigation|breadcrumbs?|sidebar|complementary|widgets?|related|"
-    r"recommended|shar(?:e|ing)|social|comment\w*|respond|replies|disqus|footer|contentinfo|header|masthead|"
-    r"pagination|pager|toolbar|skip)(?:[-_].*)?",
-    re.I,
+    r"recommended|shar(?:e|ing)|social|comments?|commentlist|respond|replies|disqus|footer|contentinfo|header|masthead|"
+    r"pagination|pager|toolbar|skip)"
+)
+PLACE_WORD = (
+    r"(?:site|page|main|global|top|bottom|left|right|inner|outer|box|bar|block|slot|unit|area|list|links?|items?|icons?|buttons?|"
+    r"wrap|wrapper|container|content|section|form|thread|posts?|articles?|stories|primary|secondary|mobile|desktop|\d+)"
 )
+ASIDE_NAMES = re.compile(rf"(?:{PLACE_WORD}[-_]+)*{ASIDE_WORD}(?:[-_]+(?:{ASIDE_WORD}|{PLACE_WORD}))*", re.I)
 
 
 class Page:
@@ -59,16 +75,21 @@ class Page:
         self.tags, self.parents, self.aside, self.content = ["#page"], [0], [False], [[]]
         self.runs: list[tuple[int, str]] = []  # a run of no text separates blocks
         self.open = [0]
-        at, length = 0, len(source)
+        self.blocks = [0]  # for each open element, the place of the innermost open block
+        self.counts: Counter[str] = Counter()  # open elements by tag
+        self.in_article = [False]
+        at, length, last, markup = 0, len(source), source.rfind(">"), MARKUP
         while at < length:
-            found = MARKUP.search(source, at)
+            found = markup.search(source, at) if at <= last or source.find("<!--", at) >= 0 else None
             self.add_text(source[at : found.start() if found else length])
             if not found:
                 break
             at = found.end()
-            closing, tag, attributes = found.groups()
+            closing, tag, attributes, unquoted = found.groups()
             if tag is None:
                 continue
+            if attributes is None:
+                attributes, markup = unquoted, UNQUOTED
             tag = tag.lower()
             if closing:
                 self.close(tag)
@@ -90,39 +111,50 @@ class Page:
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self.runs.append((0, ""))
-            for i in range(len(self.open) - 1, 0, -1):
-                before = self.tags[self.open[i]]
+            block = self.blocks[-1]
+            while block:
+                before = self.tags[self.open[block]]
                 if before == "p" or tag in ENDED_BY.get(before, ()):
-                    del self.open[i:]
-                    break
-                if before in BLOCKS and (before in LISTS or before not in ENDED_BY):
+                    self.end(block)
+                if before == "p" or before not in ENDED_BY or tag in ENDED_BY[before]:
                     break
+                block = self.blocks[block - 1]
         elif tag == "br":
             self.runs.append((self.open[-1], " "))
         names = [name for found in NAMES.findall(attributes) for name in "".join(found).split()]
-        within_article = any(self.tags[i] == "article" for i in self.open)
+        within_article = self.in_article[self.open[-1]]
         aside = (
             tag in ASIDE
             or tag == "header" and not within_article
-            or tag not in ("html", "body", "main", "h1") and any(ASIDE_NAMES.fullmatch(name) for name in names)
+            or not (tag in ("html", "body", "main", "h1") or within_article and tag in PROSE)
+            and any(ASIDE_NAMES.fullmatch(name) for name in names)
             or bool(attributes) and HIDDEN.search(attributes) is not None
         )
         self.parents.append(self.open[-1])
         self.tags.append(tag)
         self.aside.append(aside)
         self.content.append([tag, *names])
+        self.in_article.append(within_article or tag == "article")
+        self.counts[tag] += 1
+        self.blocks.append(len(self.open) if tag in BLOCKS else self.blocks[-1])
         self.open.append(len(self.tags) - 1)
 
+    def end(self, place: int) -> None:
+        """Close the open element at ``place`` and all within it."""
+        self.counts.subtract(self.tags[i] for i in self.open[place:])
+        del self.open[place:], self.blocks[place:]
+
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
             self.runs.append((0, ""))
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[i]] == tag:
-                del self.open[i:]
-                break
+        if self.counts[tag] > 0:
+            place = len(self.open) - 1
+            while self.tags[self.open[place]] != tag:
+                place -= 1
+            self.end(place)
 
     def hashes(self) -> dict[int, int]:
-        """Hash of each subtree that may be template: block elements with text, but no page, article or its prose."""
+        """Hash of each subtree that may be template: block elements with text, but no page, article or its repeatable parts."""
         found = {}
         within = [False] * len(self.tags)
         for i in range(1, len(self.tags)):
@@ -133,7 +165,7 @@ class Page:
             digest = blake2b("\0".join(self.content[i]).encode("utf-8", "replace"), digest_size=8).digest()
             self.content[self.parents[i]].append(digest.hex())
             full[self.parents[i]] |= full[i]
-            if tag in BLOCKS and tag not in ("html", "body", "article", "main") and full[i] and not (within[i] and tag in PROSE):
+            if tag in BLOCKS and tag not in ("html", "body", "article", "main") and full[i] and not (within[i] and tag in REPEATABLE):
                 found[i] = int.from_bytes(digest, "big", signed=True)
         return found
 
@@ -194,7 +226,7 @@ def site_templates(pages: DataFrame, url: str, source: str) -> DataFrame:
     distinct = pages.select(host_of(F.col(url)).alias("host"), F.xxhash64(source).alias("page"), F.col(source).alias("source"))
     found = distinct.where("host is not null").select("host", "page", F.explode(F.array_append(subtrees(F.col("source")), F.lit(0))).alias("subtree"))
     counted = found.groupBy("host", "subtree", F.pmod("page", F.lit(64)).alias("share")).agg(F.count_distinct("page").alias("pages"))
-    counted = counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    counted = checkpointed(counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
     hosts = counted.where("subtree = 0").select("host", F.col("pages").alias("all_pages"))
     often = counted.where("subtree <> 0").join(hosts, "host").where(F.col("pages") >= F.col("all_pages") * LEAST_SHARE)
     return often.groupBy("host").agg(F.collect_list("subtree").alias("template"))
@@ -208,7 +240,9 @@ def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", source:
     empty text; pages without a host in their address lose no template.
     Repeated rows are treated alike.
     """
-    templates = site_templates(pages, url, source).withColumnRenamed("host", "of_host")
-    joined = pages.select(key, url, source).join(templates, host_of(F.col(url)) == F.col("of_host"), "left")
+    # Each host's template goes to several tasks, which share its pages.
+    templates = site_templates(pages, url, source).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    mine = (host_of(F.col(url)) == F.col("host")) & (F.pmod(F.xxhash64(url, key), F.lit(SHARES)) == F.col("share"))
+    joined = pages.select(key, url, source).join(templates.select("host", "share", "template"), mine, "left")
     text = joined.select(key, url, without_template(F.col(source), F.col("template")).alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
