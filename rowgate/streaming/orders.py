@@ -4,8 +4,8 @@ Sources are directories that landed files arrive in; each query reads them
 with ``readStream`` and a declared schema, one or more files per
 micro-batch, and keeps its progress in a checkpoint inside its output
 location, so a stopped query resumes where it left off.  Plain ingestion
-uses the exactly-once Parquet file sink.  Flows whose per-batch logic needs
-state the built-in operators do not offer (ids seen in earlier batches, a
+uses the exactly-once Parquet file sink.  Ids seen in earlier batches live in
+Spark's state store.  Flows whose per-batch logic needs more than that (a
 watermark with a side output of late rows, a merge into a current table) use
 ``foreachBatch`` with batch-keyed, replace-on-replay outputs
 (``rowgate.streaming.batches``).
@@ -13,17 +13,21 @@ watermark with a side output of late rows, a merge into a current table) use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 from pyspark.sql.window import Window
 
 from rowgate.functions.json import is_json_object, json_kind
 from rowgate.functions.text import is_blank_whitespace
 from rowgate.functions.timestamps import utc_date
 from rowgate.operators.conform import conform_columns
-from rowgate.operators.gate import FAIL, PASS, tag_rows
+from rowgate.operators.gate import FAIL, PASS
 from rowgate.plans.incremental import latest_version
 from rowgate.presets import orders as P
 from rowgate.contract import Contract
@@ -62,49 +66,58 @@ def start_bronze_stream(
 
 # ---------------------------------------------------------------- gate on a stream
 
-_GATE_CARRY = ("_source_file", "landed_at", "line_no")
-
+def first_arrivals(rows: DataFrame, key: str, order: Sequence[str], flag: str) -> DataFrame:
+    """A stream's rows with ``flag``: whether a row with the same key came earlier; NULL keys are equal.
 
-def _first_arrivals(silver: DataFrame) -> DataFrame:
-    """Flag each row that is the first arrival of its order id within the micro-batch.
-
-    Arrival order is (landed_at, source file, line number); identical rows
-    are told apart by a row id, so exactly one of them counts as first.  The
-    first arrival per id is a ``min`` aggregate, joined back null-safely.
+    Rows of one micro-batch come in the order of the columns ``order``, then as
+    they are; of identical rows one counts as first.  Spark's state store keeps
+    one entry per key, so a micro-batch only touches its own keys.  Rows travel
+    as JSON text, which tells NULL from NaN and keeps all digits.
     """
-    keyed = silver.withColumn(
-        "_arrival", F.struct("landed_at", "_source_file", "line_no", F.monotonically_increasing_id().alias("_row"))
-    )
-    first = keyed.groupBy(F.col(P.KEY).alias("_first_id")).agg(F.min("_arrival").alias("_first"))
-    joined = keyed.join(first, keyed[P.KEY].eqNullSafe(first["_first_id"]), "left")
-    return joined.withColumn("_is_first", F.col("_arrival") == F.col("_first")).drop("_first_id", "_first", "_arrival")
-
-
-def gate_micro_batch(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """Gate one micro-batch; DUPLICATE_ORDER_ID fires unless the row is the id's first arrival ever.
-
-    Ids seen in earlier micro-batches come from the stored ``seen_ids`` of
-    lower batch ids.  Writes passed rows, quarantined rows and this batch's ids,
-    each keyed by batch id; returns the tagged rows of the batch.
-    """
-    spark = batch.sparkSession
-    bronze = batch.withColumn("_source_file", F.col("source_file")).withColumn(
-        "_ingestion_ts", F.current_timestamp()
-    )
-    contract = Contract(P.ORDER_CONTRACT.fields, P.ORDER_CONTRACT.carry + _GATE_CARRY[1:])
-    silver = _first_arrivals(conform_columns(bronze, contract))
-    seen = read_batches(spark, f"{out}/seen_ids", StructType.fromDDL("order_id string"), before=batch_id)
-    seen = seen.distinct().select(F.col("order_id").alias("_seen_id"), F.lit(True).alias("_seen"))
-    flagged = silver.join(seen, silver[P.KEY].eqNullSafe(seen["_seen_id"]), "left").withColumn(
-        P.DUPLICATE_FLAG, ~F.col("_is_first") | F.coalesce(F.col("_seen"), F.lit(False))
-    ).drop("_seen_id", "_seen", "_is_first")
-    tagged = tag_rows(flagged, P.ORDER_RULES, {"order_amount": P.order_amount()})
-    # The tagged batch is stored once and every output branches from the stored copy.
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+    sortable = F.concat_ws("\0", *[_sortable(F.col(c), rows.schema[c].dataType) for c in order])
+    packed = rows.select(F.col(key).alias("key"), sortable.alias("place"), F.to_json(F.struct(*rows.columns), options).alias("row"))
+    judged = packed.groupBy("key").applyInPandasWithState(_repeats, "row string, repeated boolean", "seen boolean", "append", "NoTimeout")
+    return judged.select(F.from_json("row", rows.schema, options).alias("row"), "repeated").select("row.*", F.col("repeated").alias(flag))
+
+
+def _sortable(value: Column, kind: DataType) -> Column:
+    """Text that sorts like a timestamp, a positive number or a text."""
+    if isinstance(kind, StringType):
+        return F.coalesce(value, F.lit(""))
+    number = F.unix_micros(value) if isinstance(kind, TimestampType) else value
+    return F.lpad(F.coalesce(number, F.lit(0)).cast("string"), 20, "0")
+
+
+def _repeats(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """All rows of a key but its first ever are repeats; the earliest row so far is held back until the end."""
+    first = None
+    for frame in frames:
+        frame = frame[["place", "row"]].assign(repeated=True)
+        if not state.exists:
+            frame = pd.concat([first, frame], ignore_index=True)
+            least = frame["place"].idxmin()
+            first, frame = frame.loc[[least]], frame.drop(index=least)
+        yield frame[["row", "repeated"]]
+    if first is not None:
+        yield first.assign(repeated=False)[["row", "repeated"]]
+        state.update((True,))
+
+
+def gated_arrivals(rows: DataFrame) -> DataFrame:
+    """Landed rows of a stream, tagged; DUPLICATE_ORDER_ID fires unless the row is its id's first arrival ever."""
+    flagged = first_arrivals(rows, P.KEY, ["landed_at", "source_file", "line_no"], P.DUPLICATE_FLAG)
+    bronze = flagged.withColumns({"_source_file": F.col("source_file"), "_ingestion_ts": F.current_timestamp()})
+    carried = ("landed_at", "line_no", P.DUPLICATE_FLAG)
+    return P.tag(conform_columns(bronze, Contract(P.ORDER_CONTRACT.fields, P.ORDER_CONTRACT.carry + carried)))
+
+
+def split_micro_batch(tagged: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Store a micro-batch's passed and quarantined rows, keyed by batch id; returns the tagged rows as stored."""
     write_batch(tagged, f"{out}/tagged", batch_id)
-    mine = spark.read.parquet(f"{out}/tagged/{BATCH}={batch_id}")
+    mine = tagged.sparkSession.read.parquet(f"{out}/tagged/{BATCH}={batch_id}")
     write_batch(mine.filter(F.col("quality_status") == PASS), f"{out}/passed", batch_id)
     write_batch(mine.filter(F.col("quality_status") == FAIL), f"{out}/quarantine", batch_id)
-    write_batch(mine.select(P.KEY).distinct(), f"{out}/seen_ids", batch_id)
     return mine
 
 
@@ -113,24 +126,23 @@ def start_gate_stream(
 ) -> StreamingQuery:
     """Gate landed order rows as they arrive; passed and quarantined rows go to their own outputs."""
     return (
-        _source(spark, source, schema, max_files)
-        .writeStream.foreachBatch(lambda df, batch_id: gate_micro_batch(df, batch_id, out))
+        gated_arrivals(_source(spark, source, schema, max_files))
+        .writeStream.foreachBatch(lambda df, batch_id: split_micro_batch(df, batch_id, out))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def watermark_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Gate a micro-batch, then drop passing rows older than the watermark into a side output.
+def watermark_micro_batch(tagged: DataFrame, batch_id: int, out: str) -> None:
+    """Store a gated micro-batch, then drop passing rows older than the watermark into a side output.
 
     The watermark is the latest order time among passing rows of earlier
     micro-batches minus 48 hours.  Kept rows, dropped rows and this batch's
     latest passing order time are stored keyed by batch id.
     """
-    spark = batch.sparkSession
-    tagged = gate_micro_batch(batch, batch_id, f"{out}/gate")
-    passing = tagged.filter(F.col("quality_status") == PASS)
+    spark = tagged.sparkSession
+    passing = split_micro_batch(tagged, batch_id, f"{out}/gate").filter(F.col("quality_status") == PASS)
     latest = read_batches(spark, f"{out}/latest", StructType.fromDDL("latest timestamp"), before=batch_id)
     earlier = latest.agg(F.max("latest").alias("_earlier"))
     # A micro-batch may hold several landing times: rows landed earlier in the
@@ -158,7 +170,7 @@ def start_watermark_stream(
 ) -> StreamingQuery:
     """Event-time daily counting with a two-day watermark; late rows go to a side table."""
     return (
-        _source(spark, source, schema, max_files)
+        gated_arrivals(_source(spark, source, schema, max_files))
         .writeStream.foreachBatch(lambda df, batch_id: watermark_micro_batch(df, batch_id, out))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
@@ -290,7 +302,8 @@ def current_table(spark: SparkSession, out: str) -> DataFrame:
 
 __all__ = [
     "current_table",
-    "gate_micro_batch",
+    "first_arrivals",
+    "gated_arrivals",
     "parse_declared",
     "start_bronze_stream",
     "start_gate_stream",
