@@ -24,7 +24,7 @@ EDITS = 2
 FINER = (1, 2, 4)
 #: Lines in a bucket beyond which they are cut finer before all are compared.
 CROWD = 16
-#: Shorter lines are left alone: a few edits would turn them into other lines.
+#: Shorter lines only count as repeated if they are equal: a few edits would turn them into other lines.
 LEAST_CHARACTERS = 20
 
 
@@ -60,9 +60,9 @@ def segment_keys(lines: DataFrame, edits: int, cuts: int) -> DataFrame:
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(doc, at, line, size, id, check) of all lines that are long enough; id and check are independent hashes."""
+    """(doc, at, line, size, id, check) of all lines that aren't blank; id and check are independent hashes."""
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.withColumn("size", F.length("line")).where(F.col("size") >= LEAST_CHARACTERS)
+    lines = lines.withColumn("size", F.length("line")).where(F.col("line").rlike(r"\S"))
     return lines.withColumns({"id": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), F.col("line"))})
 
 
@@ -117,12 +117,13 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """``docs`` with repeated lines taken out of the text, and lines_removed added.
 
     Of lines that are equal or similar, the first stays: that of the smallest
-    key, and there the topmost.  Lines under LEAST_CHARACTERS stay.  No row is
+    key, and there the topmost.  Blank lines stay, and lines under
+    LEAST_CHARACTERS go only if they are equal to an earlier one.  No row is
     dropped, even if nothing is left of its text; null and empty texts stay as
     they are.  ``key`` is unique and not null; rows with a null key keep all lines.
     """
     lines = _lines(docs.where(F.col(key).isNotNull()), key, text)
-    groups = similar_lines(lines).where("id <> group").select("id", "group")
+    groups = similar_lines(lines.where(F.col("size") >= LEAST_CHARACTERS)).where("id <> group").select("id", "group")
     groups = groups.unionByName(groups.select(F.col("group").alias("id"), "group").distinct())
 
     place = F.struct("doc", "at")

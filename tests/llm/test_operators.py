@@ -107,6 +107,12 @@ def test_repeated_lines_go_whatever_their_share(spark):
     assert [(r.text, r.lines_removed) for r in found] == [(line, 0), ("own", 1), ("", 1)]
 
 
+def test_short_lines_go_if_they_are_equal(spark):
+    texts = ["Read more here\n\nown", "Read more here\n\nOwn", "Read more hers\n \nRead more hers"]
+    found = line_dedup.without_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], "\nOwn", "Read more hers\n "]
+
+
 def test_similar_lines_of_one_template(spark):
     # Made-up notices: all share their middle, and each has one partner within two edits.
     names = [" ".join(words(seed, 4)) for seed in range(300)]
