@@ -4,7 +4,8 @@ Every document's shingle hashes fall into equal bins of the hash range, and the
 least of each bin makes the signature.  An empty bin borrows from a filled one,
 which it seeks in an order of its own (optimal densification).  Documents that
 agree in a band of bins share a bucket, whose members are compared in stars.
-Candidates are confirmed on the full shingle sets.
+Where a bucket still holds several groups then, rare shingles find the pairs that
+are left.  All candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.llm.rare_shingles import candidates
 from rowgate.llm.shingles import mixed, shingle_sets
-from rowgate.llm.stars import linked_groups
+from rowgate.llm.stars import linked_groups, merged_groups
 from rowgate.llm.storage import broadcast_if_small, checkpointed
 
 BINS, BAND = 128, 4
 BIN_SHIFT = np.uint64(57)  # leaves 7 bits: BINS bins
 #: Least similarity in percent: size of the intersection against that of the union.
 LEAST_PERCENT = 75
+#: Turns of stars before the exact search among what they leave open.
+TURNS = 2
 
 #: Per bin, the place of every other bin in the order in which it seeks a filled one.
 SEEKS = np.random.RandomState(5).rand(BINS, BINS).argsort(axis=1).argsort(axis=1).astype(np.int16)
@@ -102,6 +106,14 @@ def _confirmed(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFram
     return both.withColumn("linked", alike(F.col("low_text"), F.col("high_text"))).where("linked").select(pairs.columns)
 
 
+def _undecided(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, group, text) of the members of buckets that hold several groups."""
+    grouped = members.join(groups, "id")
+    mixed_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
+    ids = grouped.join(broadcast_if_small(mixed_buckets.select("bucket")), "bucket").select("id", "group").distinct()
+    return texts.join(broadcast_if_small(ids), "id")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``key``, n_shingles, component_id and kept.
 
@@ -111,8 +123,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     one shingle; null texts and texts without words have none and are linked
     with nothing, as are rows with a null key.  Keys must be unique otherwise.
     A pair at the least similarity shares no band with a chance below 1 in
-    100,000.  In a group of thousands, a row that is like a single member only
-    may be missed too, since it must meet that member as a centre.
+    100,000; among rows that share bands, no pair is missed.
     """
     rows = checkpointed(docs.select(F.col(key).alias("id"), features(F.col(text)).alias("found")).select("id", "found.*"))
     # One member stands for all documents with the same set.
@@ -126,7 +137,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sizes = broadcast_if_small(members.select("id", "n_shingles").distinct())
     texts = checkpointed(texts.join(sizes, "id", "left_semi"))
-    groups = linked_groups(members.select("id", "bucket"), lambda pairs: _confirmed(pairs, sizes, texts))
+    members = members.select("id", "bucket")
+    groups = linked_groups(members, lambda pairs: _confirmed(pairs, sizes, texts), turns=TURNS, single=True)
+    links = checkpointed(_confirmed(candidates(_undecided(members, groups, texts), LEAST_PERCENT), sizes, texts))
+    if not links.isEmpty():
+        groups = merged_groups(groups, links)
     found = sets.join(groups, "id", "left").select(*same, F.coalesce("group", "id").alias("group"))
     component = F.coalesce("group", "id")
     return rows.join(found, same, "left").select(

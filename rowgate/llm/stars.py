@@ -19,13 +19,14 @@ from rowgate.llm.components import components
 from rowgate.llm.storage import broadcast_if_small, checkpointed
 
 
-def _stars(members: DataFrame, turn: int, draws: int) -> DataFrame:
+def _stars(members: DataFrame, turn: int, draws: int, single: bool) -> DataFrame:
     """(low, high, group, other): each bucket's members with its centres of this turn, if their groups differ.
 
     On the first turn the smallest id is the only centre, mostly the same one in
     all buckets of a group.  Later each bucket draws ``draws`` groups and one
     member of each.  So an item that is like a single member of a large group becomes
-    a centre soon, and meets them all.
+    a centre soon, and meets them all.  With ``single``, a member meets one
+    centre only, though its buckets have different ones.
     """
 
     def drawn(draw: int) -> Column:
@@ -41,6 +42,9 @@ def _stars(members: DataFrame, turn: int, draws: int) -> DataFrame:
     )
     centres = broadcast_if_small(centres.where("first < last").select("bucket", "centres"))  # spares a shuffle of all members
     pairs = members.join(centres, "bucket").select("id", "group", F.inline("centres")).where("group <> of")
+    if single:
+        order = [F.xxhash64(F.lit(turn), "centre")] if turn else []
+        pairs = pairs.groupBy("id", "group").agg(F.min(F.struct(*order, "centre", "of")).alias("met")).select("id", "group", "met.centre", "met.of")
     return pairs.select(
         F.least("id", "centre").alias("low"),
         F.greatest("id", "centre").alias("high"),
@@ -62,20 +66,22 @@ def linked_groups(
     draws: int = 1,
     turns: int | None = None,
     groups: DataFrame | None = None,
+    single: bool = False,
 ) -> DataFrame:
     """(id, group) of all ids in ``members`` (id, bucket); the group is its smallest id.
 
     ``confirm`` gets pairs with their ids in low and high, and returns those
     that are links, with all their columns.  Where comparing is cheap, more
     ``draws`` of centres in each bucket save turns.  ``turns`` is the most to take.
-    ``groups`` (id, group) are those known already, of all ids.
+    ``groups`` (id, group) are those known already, of all ids.  With ``single``,
+    a turn brings no more pairs than there are ids.
     """
     if groups is None:
         groups = broadcast_if_small(members.select("id").distinct().withColumn("group", F.col("id")))
     compared = None
     turn = 0
     while turns is None or turn < turns:
-        pairs = _stars(members.join(groups, "id"), turn, draws)
+        pairs = _stars(members.join(groups, "id"), turn, draws, single)
         pairs = checkpointed(pairs.join(compared, ["low", "high"], "left_anti") if compared else pairs)
         links = checkpointed(confirm(pairs))
         if links.isEmpty():
