@@ -25,7 +25,7 @@ BIN_SHIFT = np.uint64(57)  # leaves 7 bits: BINS bins
 #: Least similarity in percent: size of the intersection against that of the union.
 LEAST_PERCENT = 75
 #: Turns of stars before the exact search among what they leave open.
-TURNS = 2
+TURNS = 1
 
 #: Per bin, the place of every other bin in the order in which it seeks a filled one.
 SEEKS = np.random.RandomState(5).rand(BINS, BINS).argsort(axis=1).argsort(axis=1).astype(np.int16)
