@@ -1,7 +1,8 @@
 """Incremental flows over landing batches: append-style bronze, incremental gold and current state.
 
-A batch is the set of files landed on one UTC date.  Batch lists and file
-lists are metadata (one entry per file); rows never leave the executors.
+A batch is the set of files landed on one UTC date, or on several dates in a
+row when a backlog is caught up.  Batch lists and file lists are metadata (one
+entry per date or file); rows never leave the executors.
 Reads of a batch filter ``landed_at`` by a time range, which Parquet scans
 push down to row-group statistics.
 """
@@ -27,10 +28,24 @@ def landing_dates(feed: DataFrame, landed: str = "landed_at") -> list[dt.date]:
     return [r["d"] for r in rows]
 
 
-def batch_filter(day: dt.date, landed: str = "landed_at") -> Column:
-    """Rows landed on ``day`` (UTC), as a range on the landing time that scans push down."""
+def landing_spans(feed: DataFrame, most: int, landed: str = "landed_at") -> list[tuple[dt.date, dt.date]]:
+    """The first and last date of at most ``most`` spans that a backlog is caught up in, oldest first.
+
+    Spans hold whole UTC landing dates and about equally many rows, so the
+    number of batches doesn't grow with the number of dates or files.
+    """
+    rows = feed.filter(F.col(landed).isNotNull()).groupBy(utc_date(F.col(landed)).alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy("d").collect()
+    total, before, spans = sum(r["n"] for r in rows), 0, {}
+    for r in rows:
+        spans.setdefault((2 * before + r["n"]) * most // (2 * total), []).append(r["d"])
+        before += r["n"]
+    return [(days[0], days[-1]) for days in spans.values()]
+
+
+def batch_filter(day: dt.date, last: dt.date | None = None, landed: str = "landed_at") -> Column:
+    """Rows landed on ``day`` (UTC), or from then to ``last``, as a range on the landing time that scans push down."""
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
+    end = start + dt.timedelta(days=((last or day) - day).days + 1)
     c = F.col(landed)
     return (c >= F.lit(start)) & (c < F.lit(end))
 

@@ -36,12 +36,14 @@ from rowgate.streaming.batches import BATCH, read_batches, write_batch
 WATERMARK_DELAY_HOURS = 48
 
 
-def _source(spark: SparkSession, source: str, schema: StructType, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+def _source(spark: SparkSession, source: str, schema: StructType, max_files: int | None) -> DataFrame:
+    """Landed files as a stream; a micro-batch takes ``max_files`` files, or with None all that have arrived."""
+    reader = spark.readStream.schema(schema)
+    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(source)
 
 
 def start_bronze_stream(
-    spark: SparkSession, source: str, schema: StructType, output: str, max_files: int = 1
+    spark: SparkSession, source: str, schema: StructType, output: str, max_files: int | None = 1
 ) -> StreamingQuery:
     """Append landed order rows to bronze with lineage; ``_ingestion_ts`` is the micro-batch's time.
 
@@ -122,7 +124,7 @@ def split_micro_batch(tagged: DataFrame, batch_id: int, out: str) -> DataFrame:
 
 
 def start_gate_stream(
-    spark: SparkSession, source: str, schema: StructType, out: str, max_files: int = 1
+    spark: SparkSession, source: str, schema: StructType, out: str, max_files: int | None = 1
 ) -> StreamingQuery:
     """Gate landed order rows as they arrive; passed and quarantined rows go to their own outputs."""
     return (
@@ -166,7 +168,7 @@ def watermark_micro_batch(tagged: DataFrame, batch_id: int, out: str) -> None:
 
 
 def start_watermark_stream(
-    spark: SparkSession, source: str, schema: StructType, out: str, max_files: int = 1
+    spark: SparkSession, source: str, schema: StructType, out: str, max_files: int | None = 1
 ) -> StreamingQuery:
     """Event-time daily counting with a two-day watermark; late rows go to a side table."""
     return (
@@ -246,7 +248,7 @@ def json_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 
 
 def start_json_stream(
-    spark: SparkSession, source: str, schema: StructType, out: str, max_files: int = 1
+    spark: SparkSession, source: str, schema: StructType, out: str, max_files: int | None = 1
 ) -> StreamingQuery:
     """Stream web-channel JSON lines with the declared raw contract; bad lines go to dead letters."""
     return (
@@ -281,7 +283,7 @@ def upsert_micro_batch(batch: DataFrame, batch_id: int, out: str, columns: list[
 
 
 def start_upsert_stream(
-    spark: SparkSession, source: str, schema: StructType, out: str, max_files: int = 1
+    spark: SparkSession, source: str, schema: StructType, out: str, max_files: int | None = 1
 ) -> StreamingQuery:
     """Keep a current-state order table up to date, merging every micro-batch by order id."""
     columns = [f.name for f in schema.fields]

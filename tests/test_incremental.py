@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.text import is_blank_spaces
 from rowgate.jobs import gold, incremental
-from rowgate.plans.incremental import latest_version
+from rowgate.plans.incremental import batch_filter, landing_spans, latest_version
 
 
 def _as_text(rows):
@@ -48,3 +48,14 @@ def test_metrics_history_has_one_run_per_landing_day(spark, small_tables):
     april = history.filter((F.col("check_type") == "schema_extra_column") & (F.col("pipeline_run_id") >= "20260401"))
     march = history.filter((F.col("check_type") == "schema_extra_column") & (F.col("pipeline_run_id") < "20260401"))
     assert april.count() > 0 and march.count() == 0
+
+
+def test_a_backlog_is_caught_up_in_few_spans_that_hold_every_row_once(spark):
+    # Made-up landings: 40 dates, with as many rows on the tenth as on all others together.
+    hours = spark.range(40 * 24).unionAll(spark.range(9 * 24, 10 * 24).crossJoin(spark.range(39).toDF("again")).select("id"))
+    feed = hours.select(F.timestamp_seconds(F.col("id") * 3600 + 1_767_225_600).alias("landed_at"))
+    spans = landing_spans(feed, 4)
+    assert 2 <= len(spans) <= 4
+    assert all(first <= last for first, last in spans) and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert sum(feed.filter(batch_filter(*span)).count() for span in spans) == feed.count()
+    assert landing_spans(feed.limit(0), 4) == []
