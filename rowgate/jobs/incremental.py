@@ -21,6 +21,9 @@ from rowgate.plans import incremental as INC
 from rowgate.presets import orders as P
 from rowgate.sources.tables import Warehouse, job_root, read_input
 
+#: Batches that a backlog is caught up in.  Each rewrites stored state, so their number doesn't grow with the landing dates.
+CATCH_UP_BATCHES = 4
+
 FEED_COLUMNS = [
     "order_id", "customer_id", "order_ts", "region", "product_id", "quantity", "unit_price",
     "discount_amount", "status", "promo_code", "source_file", "line_no", "landed_at",
@@ -79,13 +82,16 @@ def incremental_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into a current-state table batch by batch; the latest landing of an id wins."""
+    """Merge the feed into a current-state table batch by batch; the latest landing of an id wins.
+
+    A merge rewrites the whole table, so a batch holds many landing dates.
+    """
     feed = read_input(spark, tables_dir, FEED).filter(~is_blank_spaces(F.col("order_id")))
     wh = Warehouse(spark, job_root(spark, "upsert_current_orders", tables_dir))
     order = ["landed_at", "source_file", "line_no"]
     current = None
-    for step, day in enumerate(INC.landing_dates(feed)):
-        merged = INC.merge_current(current, feed.filter(INC.batch_filter(day)), "order_id", order, FEED_COLUMNS)
+    for step, span in enumerate(INC.landing_spans(feed, CATCH_UP_BATCHES)):
+        merged = INC.merge_current(current, feed.filter(INC.batch_filter(*span)), "order_id", order, FEED_COLUMNS)
         # Two alternating slots: a batch reads one and replaces the other.
         slot = f"current_orders_{step % 2}"
         wh.write(merged, slot)
