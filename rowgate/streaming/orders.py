@@ -68,19 +68,28 @@ def start_bronze_stream(
 
 # ---------------------------------------------------------------- gate on a stream
 
+#: Groups that ids are dealt to; fixed, since the state of a stopped stream is kept by group.
+ID_GROUPS = 512
+
+
 def first_arrivals(rows: DataFrame, key: str, order: Sequence[str], flag: str) -> DataFrame:
     """A stream's rows with ``flag``: whether a row with the same key came earlier; NULL keys are equal.
 
     Rows of one micro-batch come in the order of the columns ``order``, then as
     they are; of identical rows one counts as first.  Spark's state store keeps
-    one entry per key, so a micro-batch only touches its own keys.  Rows travel
-    as JSON text, which tells NULL from NaN and keeps all digits.
+    the keys seen, in groups that are judged together, since a call for each
+    key costs more than its rows.  Rows travel as JSON text, which tells NULL
+    from NaN and keeps all digits.
     """
     options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
     sortable = F.concat_ws("\0", *[_sortable(F.col(c), rows.schema[c].dataType) for c in order])
-    packed = rows.select(F.col(key).alias("key"), sortable.alias("place"), F.to_json(F.struct(*rows.columns), options).alias("row"))
-    judged = packed.groupBy("key").applyInPandasWithState(_repeats, "row string, repeated boolean", "seen boolean", "append", "NoTimeout")
-    return judged.select(F.from_json("row", rows.schema, options).alias("row"), "repeated").select("row.*", F.col("repeated").alias(flag))
+    # A NULL key becomes a text that no other key has.
+    text = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
+    packed = rows.select(text.alias("key"), sortable.alias("place"), F.to_json(F.struct(*rows.columns), options).alias("row"))
+    grouped = packed.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(ID_GROUPS))).groupBy("group")
+    judged = grouped.applyInPandasWithState(_repeats, "row string, repeated boolean", "seen array<string>", "append", "NoTimeout")
+    # inline() parses a row once, not once for each of its columns.
+    return judged.select(F.inline(F.array(F.from_json("row", rows.schema, options))), F.col("repeated").alias(flag))
 
 
 def _sortable(value: Column, kind: DataType) -> Column:
@@ -91,19 +100,22 @@ def _sortable(value: Column, kind: DataType) -> Column:
     return F.lpad(F.coalesce(number, F.lit(0)).cast("string"), 20, "0")
 
 
-def _repeats(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """All rows of a key but its first ever are repeats; the earliest row so far is held back until the end."""
-    first = None
+def _repeats(group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """All rows of a key but its first ever are repeats; the earliest row of each new key is held back until the end."""
+    seen = set(state.get[0]) if state.exists else set()
+    first: dict[str, tuple[str, str]] = {}
     for frame in frames:
-        frame = frame[["place", "row"]].assign(repeated=True)
-        if not state.exists:
-            frame = pd.concat([first, frame], ignore_index=True)
-            least = frame["place"].idxmin()
-            first, frame = frame.loc[[least]], frame.drop(index=least)
-        yield frame[["row", "repeated"]]
-    if first is not None:
-        yield first.assign(repeated=False)[["row", "repeated"]]
-        state.update((True,))
+        repeats = []
+        for key, place, row in zip(frame["key"], frame["place"], frame["row"]):
+            if key not in seen and (key not in first or place < first[key][0]):
+                row, first[key] = first[key][1] if key in first else None, (place, row)
+            if row is not None:
+                repeats.append(row)
+        if repeats:
+            yield pd.DataFrame({"row": repeats, "repeated": True})
+    if first:
+        yield pd.DataFrame({"row": [row for _, row in first.values()], "repeated": False})
+        state.update(([*seen, *first],))
 
 
 def gated_arrivals(rows: DataFrame) -> DataFrame:
