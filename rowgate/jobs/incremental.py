@@ -1,4 +1,4 @@
-"""Batch-incremental jobs over the landed order feed, one batch per UTC landing date."""
+"""Batch-incremental jobs over the landed order feed, in batches of whole UTC landing dates."""
 
 from __future__ import annotations
 
@@ -59,24 +59,25 @@ def append_bronze_batches(spark: SparkSession, tables_dir: str, offers: int = 2)
 
 
 def incremental_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Maintain the daily volume table batch by batch, reworking only the order dates a batch touches."""
+    """Maintain the daily volume table landing date by landing date, reworking only the order dates that each touches."""
     feed = read_input(spark, tables_dir, FEED)
     root = job_root(spark, "incremental_daily_volume", tables_dir)
     # Each run keeps its state in a folder of its own, so no earlier state is mixed in.
     wh = Warehouse(spark, f"{root}/run-{uuid.uuid4().hex[:12]}")
 
     def conform(batch: DataFrame) -> DataFrame:
-        return conform_columns(P.add_lineage(batch, P.DEFAULT_RUN_TS), P.ORDER_CONTRACT)
+        contract = Contract(P.ORDER_CONTRACT.fields, P.ORDER_CONTRACT.carry + ("landed_at",))
+        return conform_columns(P.add_lineage(batch, P.DEFAULT_RUN_TS), contract)
 
     def tag(silver: DataFrame) -> DataFrame:
         return tag_rows(silver, P.ORDER_RULES, {"order_amount": P.order_amount()})
 
     state = INC.IncrementalDaily(wh, conform, tag)
     previous = None
-    for day in INC.landing_dates(feed):
-        previous = state.add_batch(day, feed.filter(INC.batch_filter(day))) or previous
+    for span in INC.landing_spans(feed, CATCH_UP_BATCHES):
+        previous = state.add_batch(feed.filter(INC.batch_filter(*span)))
     if previous is None:
-        return spark.createDataFrame([], "order_date date, order_count bigint, gross_revenue double, active_customers bigint")
+        return spark.createDataFrame([], state.TABLE)
     wh.write(previous, P.GOLD_DAILY)
     return wh.read(P.GOLD_DAILY)
 

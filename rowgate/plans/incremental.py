@@ -14,20 +14,14 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rowgate.functions.timestamps import at_utc_midnight, utc_date
-from rowgate.operators.aggregates import daily_volume
-from rowgate.operators.gate import passed_rows
+from rowgate.operators.revisions import MONEY
 from rowgate.presets import orders as P
 from rowgate.sources.tables import Warehouse
 
 
-def landing_dates(feed: DataFrame, landed: str = "landed_at") -> list[dt.date]:
-    """The distinct UTC landing dates of a feed, oldest first (one entry per date)."""
-    rows = feed.select(utc_date(F.col(landed)).alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows]
-
-
 def landing_spans(feed: DataFrame, most: int, landed: str = "landed_at") -> list[tuple[dt.date, dt.date]]:
     """The first and last date of at most ``most`` spans that a backlog is caught up in, oldest first.
 
@@ -137,72 +131,99 @@ def read_bronze(wh: Warehouse, bronze: str) -> DataFrame:
 class IncrementalDaily:
     """Daily order volume maintained batch by batch from stored state.
 
-    State kept in the warehouse:
+    A batch holds the rows of one landing date or of several in a row; either
+    way the daily table after each of its landing dates is stored.  State kept
+    in the warehouse:
 
-    - ``daily_rows``: conformed rows (without duplicate flags) that have an
-      order date, partitioned by order date and appended per batch;
-    - ``id_counts_<slot>``: rows per order id over everything landed so far
-      (NULL ids are one key), rewritten per batch into alternating slots;
-    - ``daily_after/<date>``: the daily table after each batch.
+    - ``id_landings_<slot>``: per order id its two earliest landing dates, with
+      the row of each, rewritten per batch into alternating slots;
+    - ``daily_after``: the daily table after each landing date, partitioned by it.
 
-    A batch touches the order dates of its own rows and the dates of earlier
-    rows whose id was carried exactly once before the batch and now repeats
-    (their rows turn into duplicates).  Only those date partitions are read
-    back, tagged with flags from the id counts and re-aggregated; the other
-    dates are carried forward from the previous daily table (one row per date).
+    An order counts from its first landing until its id lands again, so a batch
+    touches the order dates of its own new orders and those of earlier orders
+    that it repeats.  Only those dates are reworked; the others are carried
+    forward from the previous daily table (one row per date).
     """
 
+    TABLE = "order_date date, order_count bigint, gross_revenue double, active_customers bigint"
+
     def __init__(self, wh: Warehouse, contract_rows, rules_tag) -> None:
         self.wh = wh
         self.conform = contract_rows
         self.tag = rules_tag
         self.slot = 0
         self.previous: DataFrame | None = None
-        self.started = False
-
-    def _counts(self) -> DataFrame | None:
-        return self.wh.read(f"id_counts_{self.slot}") if self.started else None
-
-    def add_batch(self, day: dt.date, batch: DataFrame) -> DataFrame:
-        """Fold one landing batch into the state; returns the stored daily table after it."""
-        silver = self.conform(batch).withColumn("order_date", utc_date(F.col("order_ts")))
-        batch_counts = silver.groupBy(P.KEY).agg(F.count(F.lit(1)).alias("rows"))
-        old = self._counts()
-        if old is None:
-            merged = batch_counts
-            turned = batch_counts.limit(0).select(P.KEY)
-        else:
-            merged = old.unionByName(batch_counts).groupBy(P.KEY).agg(F.sum("rows").alias("rows"))
-            turned = old.filter(F.col("rows") == 1).join(batch_counts, old[P.KEY].eqNullSafe(batch_counts[P.KEY]), "left_semi").select(P.KEY)
-        next_slot = 1 - self.slot if self.started else 0
-        self.wh.write(merged, f"id_counts_{next_slot}")
-
-        # Rows breaking a rule other than uniqueness can never pass, so only the
-        # rest is kept for re-aggregation.
-        clean = self.tag(silver.withColumn(P.DUPLICATE_FLAG, F.lit(False)))
-        dated = passed_rows(clean.filter(F.col("order_date").isNotNull())).select(*silver.columns)
-        touched = silver.select("order_date")
-        if self.started:
-            stored = self.wh.read("daily_rows", schema=self.rows_schema).select(P.KEY, "order_date")
-            earlier = stored.join(turned, stored[P.KEY].eqNullSafe(turned[P.KEY]), "left_semi").select("order_date")
-            touched = touched.unionByName(earlier)
-        self.wh.write(dated, "daily_rows", partition_by=["order_date"], mode="append")
-        self.rows_schema = dated.schema
-        self.slot, self.started = next_slot, True
-
-        # The touched dates are one row per date; joining on the partition column
-        # lets the scan skip every other date partition.
-        touched = F.broadcast(touched.filter(F.col("order_date").isNotNull()).distinct())
-        counts = self.wh.read(f"id_counts_{self.slot}").select(F.col(P.KEY).alias("_k"), (F.col("rows") > 1).alias(P.DUPLICATE_FLAG))
-        rows = self.wh.read("daily_rows", schema=self.rows_schema).join(touched, on="order_date", how="left_semi")
-        flagged = rows.join(counts, rows[P.KEY].eqNullSafe(counts["_k"]), "left").drop("_k")
-        fresh = daily_volume(passed_rows(self.tag(flagged.drop("order_date"))), key_is_unique=True)
-        updated = fresh if self.previous is None else self.previous.join(touched, on="order_date", how="left_anti").unionByName(fresh)
-        name = f"daily_after/{day.isoformat()}"
-        self.wh.write(updated, name)
-        self.previous = self.wh.read(name)
+
+    def add_batch(self, batch: DataFrame) -> DataFrame:
+        """Fold landed rows, all later than those before, into the state; returns the stored daily table after them."""
+        days = [r["d"] for r in batch.select(utc_date(F.col("landed_at")).alias("d")).distinct().orderBy("d").collect()]
+        alone = self.tag(self.conform(batch).withColumn(P.DUPLICATE_FLAG, F.lit(False)))
+        order = F.struct(
+            (F.size("reason_codes") == 0).alias("good"), utc_date(F.col("order_ts")).alias("order_date"), "customer_id", "order_amount"
+        )
+        landings = (
+            alone.filter(F.col(P.KEY).isNotNull())
+            .groupBy(P.KEY, utc_date(F.col("landed_at")).alias("landing_date"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.min(order).alias("row"))
+        )
+        if self.previous is not None:
+            landings = landings.unionByName(self.wh.read(f"id_landings_{self.slot}").select(P.KEY, F.inline("landings")))
+        earliest = F.slice(F.array_sort(F.collect_list(F.struct("landing_date", "rows", "row"))), 1, 2)
+        self.slot = 1 - self.slot
+        self.wh.write(landings.groupBy(P.KEY).agg(earliest.alias("landings")), f"id_landings_{self.slot}")
+
+        versions = self._revised(self.wh.read(f"id_landings_{self.slot}"), days[0])
+        if self.previous is not None:
+            versions = versions.unionByName(self.previous.withColumn("landing_date", F.lit(days[0] - dt.timedelta(days=1))))
+        # One row per order date and landing date that changed it; each holds until the next.
+        until = F.lead("landing_date").over(Window.partitionBy("order_date").orderBy("landing_date"))
+        after = self.wh.spark.createDataFrame([(d,) for d in days], "after date")
+        held = versions.withColumn("_until", until).join(
+            F.broadcast(after), (F.col("after") >= F.col("landing_date")) & (F.col("_until").isNull() | (F.col("after") < F.col("_until")))
+        )
+        tables = held.filter(F.col("order_count") > 0).select(
+            "order_date", "order_count", "gross_revenue", "active_customers", F.col("after").alias("landing_date")
+        )
+        self.wh.write(tables.repartition("landing_date"), "daily_after", partition_by=["landing_date"], mode="append")
+        stored = self.wh.read("daily_after", schema=f"{self.TABLE}, landing_date date")
+        self.previous = stored.filter(F.col("landing_date") == F.lit(days[-1])).drop("landing_date")
         return self.previous
 
+    def _revised(self, orders: DataFrame, since: dt.date) -> DataFrame:
+        """The volume of each touched order date after every landing date from ``since`` on that changed it."""
+        first, second = F.col("landings")[0], F.get("landings", F.lit(1))
+        change = lambda at, sign: F.struct(at["landing_date"].alias("landing_date"), F.lit(sign).alias("sign"))
+        changes = (
+            orders.filter((first["rows"] == 1) & first["row"]["good"])
+            .select(first["row"].alias("row"), F.explode(F.array(change(first, 1), change(second, -1))).alias("change"))
+            .select("row.*", "change.*")
+            .filter(F.col("landing_date").isNotNull())
+        )
+        touched = changes.filter(F.col("landing_date") >= F.lit(since)).select("order_date").distinct()
+        is_nan = F.isnan("order_amount")
+        by_customer = (
+            changes.join(F.broadcast(touched), "order_date", "left_semi")
+            .groupBy("order_date", "customer_id", "landing_date")
+            .agg(
+                F.sum("sign").alias("_orders"),
+                F.sum(F.when(~is_nan, F.col("order_amount").try_cast(MONEY) * F.col("sign"))).alias("_money"),
+                F.sum(F.when(is_nan, F.col("sign")).otherwise(0)).alias("_nans"),
+            )
+        )
+        so_far = lambda *keys: Window.partitionBy(*keys).orderBy("landing_date").rowsBetween(Window.unboundedPreceding, 0)
+        now = F.sum("_orders").over(so_far("order_date", "customer_id"))
+        active = (now > 0).cast("long") - (now - F.col("_orders") > 0).cast("long")
+        parts = ["_orders", "_money", "_nans", "_active"]
+        by_date = by_customer.withColumn("_active", active).groupBy("order_date", "landing_date").agg(*[F.sum(c).alias(c) for c in parts])
+        total = by_date.select("order_date", "landing_date", *[F.sum(c).over(so_far("order_date")).alias(c) for c in parts])
+        return total.filter(F.col("landing_date") >= F.lit(since)).select(
+            "order_date",
+            F.col("_orders").alias("order_count"),
+            F.when(F.col("_nans") > 0, F.lit(float("nan"))).otherwise(F.coalesce(F.col("_money").cast("double"), F.lit(0.0))).alias("gross_revenue"),
+            F.col("_active").alias("active_customers"),
+            "landing_date",
+        )
+
 
 # ---------------------------------------------------------------- current state
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rowgate.contract import Contract
 from rowgate.functions.text import is_blank_spaces
 from rowgate.jobs import gold, incremental
-from rowgate.plans.incremental import batch_filter, landing_spans, latest_version
+from rowgate.operators.conform import conform_columns
+from rowgate.plans.incremental import IncrementalDaily, batch_filter, landing_spans, latest_version
+from rowgate.presets import orders as P
+from rowgate.sources.tables import Warehouse
 
 
 def _as_text(rows):
@@ -59,3 +63,24 @@ def test_a_backlog_is_caught_up_in_few_spans_that_hold_every_row_once(spark):
     assert all(first <= last for first, last in spans) and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
     assert sum(feed.filter(batch_filter(*span)).count() for span in spans) == feed.count()
     assert landing_spans(feed.limit(0), 4) == []
+
+
+def test_the_daily_table_is_stored_after_each_landing_date_of_a_batch(spark, scratch_dir):
+    # Made-up orders: "a" is sent again on the third date, and "c" has a NaN price until it is sent again.
+    def row(id, customer, day, price):
+        return id, customer, "2026-01-01T10:00:00Z", "EU", "p", 1, price, 0.0, "PAID", "f", f"2026-01-0{day} 12:00:00"
+
+    names = "order_id string, customer_id string, order_ts string, region string, product_id string, quantity long, unit_price double"
+    landed = [row("a", "x", 1, 1.5), row("b", "x", 1, 2.25), row("c", "y", 2, float("nan")), row("a", "x", 3, 1.0), row("c", "y", 3, 1.0), row("b", "x", 4, 9.0)]
+    feed = spark.createDataFrame(landed, f"{names}, discount_amount double, status string, source_file string, at string")
+    feed = feed.withColumn("landed_at", F.col("at").cast("timestamp")).drop("at")
+    expected = [(1, 2, 3.75, 1), (2, 3, float("nan"), 2), (3, 1, 2.25, 1)]
+    for n, batches in enumerate([[(1, 4)], [(1, 2), (3, 4)], [(1, 1), (2, 2), (3, 3), (4, 4)]]):
+        wh = Warehouse(spark, f"{scratch_dir}/{n}")
+        conform = lambda rows: conform_columns(P.add_lineage(rows, P.DEFAULT_RUN_TS), Contract(P.ORDER_CONTRACT.fields, ("landed_at",)))
+        state = IncrementalDaily(wh, conform, P.tag)
+        for first, last in batches:
+            table = state.add_batch(feed.filter(F.dayofmonth("landed_at").between(first, last)))
+        assert table.count() == 0
+        stored = wh.read("daily_after").select(F.dayofmonth("landing_date"), "order_count", "gross_revenue", "active_customers")
+        assert _as_text(stored.collect()) == _as_text(expected)
