@@ -13,6 +13,9 @@ and runs then form a bipartite graph whose connected components are found
 by iterative minimum-label propagation; each iteration is two aggregates,
 and its result is written to the shared checkpoint folder so lineage stays
 short however many iterations the graph needs.
+
+Joins are always sorted merges.  The driver gathers what is broadcast, and here
+that would be lists of ids in each iteration, which grow with the rows.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ def linked_runs(rows: DataFrame, key: str, match: Sequence[str], ts: str, gap_se
     runs = starts.withColumn("_run_no", F.sum("_new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     run_key = F.xxhash64(*[F.col(c) for c in match], F.col("_run_no"))
     runs = runs.select(*match, "_b", run_key.alias("_run"))
-    return bucketed.join(runs, on=[*match, "_b"]).select("_id", "_run").distinct()
+    return bucketed.join(runs.hint("merge"), on=[*match, "_b"]).select("_id", "_run").distinct()
 
 
 def connected_ids(edges: DataFrame, wh: Warehouse, name: str = "cluster_labels") -> DataFrame:
@@ -64,9 +67,9 @@ def connected_ids(edges: DataFrame, wh: Warehouse, name: str = "cluster_labels")
     wh.write(labels, current)
     while True:
         labels = wh.read(current)
-        run_label = edges.join(labels, on="_id").groupBy("_run").agg(F.min("_label").alias("_rl"))
-        proposed = edges.join(run_label, on="_run").groupBy("_id").agg(F.min("_rl").alias("_new"))
-        updated = labels.join(proposed, on="_id", how="left").select(
+        run_label = edges.join(labels.hint("merge"), on="_id").groupBy("_run").agg(F.min("_label").alias("_rl"))
+        proposed = edges.join(run_label.hint("merge"), on="_run").groupBy("_id").agg(F.min("_rl").alias("_new"))
+        updated = labels.join(proposed.hint("merge"), on="_id", how="left").select(
             "_id",
             F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
             (F.coalesce(F.col("_new"), F.col("_label")) < F.col("_label")).alias("_changed"),
@@ -95,16 +98,17 @@ def near_duplicate_clusters(
     """
     # The narrow (id, match columns, time) rows feed both the bucket aggregate
     # and the join back to buckets; keeping them (memory, then disk) saves a
-    # second scan and parse of the input.  They are dropped once the edges are stored.
+    # second scan and parse of the input.  They are dropped once the runs are stored.
     narrow = rows.select(key, *match, ts).persist(StorageLevel.MEMORY_AND_DISK)
-    edges = linked_runs(narrow, key, match, ts, gap_seconds)
-    shared = edges.groupBy("_run").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") >= 2).select("_run")
     try:
-        labels = connected_ids(edges.join(shared, on="_run", how="left_semi"), wh)
+        wh.write(linked_runs(narrow, key, match, ts, gap_seconds), "cluster_runs")
     finally:
         narrow.unpersist()
+    edges = wh.read("cluster_runs")
+    shared = edges.groupBy("_run").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") >= 2).select("_run")
+    labels = connected_ids(edges.join(shared.hint("merge"), on="_run", how="left_semi"), wh)
     sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("cluster_size")).filter(F.col("cluster_size") >= 2)
-    return labels.join(sizes, on="_label").select(
+    return labels.join(sizes.hint("merge"), on="_label").select(
         F.col("_id").alias(key),
         F.col("_label").alias("cluster_id"),
         F.col("cluster_size").cast("long"),

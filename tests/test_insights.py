@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from rowgate.jobs import gold, insights
-from rowgate.operators.clusters import near_duplicate_clusters
+from rowgate.operators.clusters import linked_runs, near_duplicate_clusters
 from rowgate.operators.sampling import sample_per_group
 from rowgate.sources.tables import Warehouse
 
@@ -60,6 +60,17 @@ def test_clusters_match_brute_force(spark, scratch_dir):
     assert got["X2"] == ("X1", 2) and "Y1" not in got
 
 
+def test_clusters_broadcast_nothing(spark, scratch_dir, capsys):
+    rows = [("A", "C", "P", T0), ("B", "C", "P", T0), ("D", "C", "Q", T0)]
+    df = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, ts timestamp")
+    wh = Warehouse(spark, scratch_dir)
+    match = ["customer_id", "product_id"]
+    near_duplicate_clusters(df, "order_id", match, "ts", 600, wh).explain()
+    linked_runs(df, "order_id", match, "ts", 600).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
 def test_sample_per_group_is_bounded_repeatable_and_covers_small_groups(spark):
     rows = [("hot", i) for i in range(500)] + [("rare", i) for i in range(3)] + [("rare", 1)]
     df = spark.createDataFrame(rows, "g string, v bigint")
