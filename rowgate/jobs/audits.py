@@ -307,11 +307,11 @@ def quarantine_aging(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
     """
     if as_of is None:
         as_of = _feed(spark, tables_dir).agg(F.max("landed_at")).first()[0]
-    failing = _tagged_with_landing(spark, tables_dir).filter(F.col("quality_status") == FAIL)
-    coded = failing.select(F.explode("reason_codes").alias("check_type"), F.unix_micros("landed_at").alias("_landed"))
+    coded = P.reason_codes_with(bronze_from_feed(spark, tables_dir), ["landed_at"]).select(
+        F.explode("reason_codes").alias("check_type"), F.unix_micros("landed_at").alias("_landed")
+    )
     hours = lambda micros: (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.col(micros)) / F.lit(MICROS_PER_HOUR)
-    oldest = coded.groupBy("check_type").agg(F.min("_landed").alias("_oldest"))
-    return oldest.join(group_medians(coded, ["check_type"], "_landed", "_median", "rows"), "check_type").select(
+    return group_medians(coded, ["check_type"], "_landed", "_median", "rows", "_oldest").select(
         "check_type",
         "rows",
         F.timestamp_micros("_oldest").alias("oldest_landed_at"),
