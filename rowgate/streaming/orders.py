@@ -250,13 +250,13 @@ def parse_declared(lines: DataFrame, schema: StructType = RAW_CONTRACT_SCHEMA) -
 
 def json_micro_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Store parsed rows and, separately, the dead-letter lines with their text, keyed by batch id."""
-    parsed = parse_declared(batch)
-    write_batch(parsed.drop("body"), f"{out}/rows", batch_id)
-    write_batch(
-        parsed.filter("dead_letter").select("_source_file", "line_no", F.col("body").alias("_corrupt_record")),
-        f"{out}/dead_letters",
-        batch_id,
-    )
+    # Parsing costs far more than keeping its result for the second output.
+    parsed = parse_declared(batch).withColumn("_corrupt_record", F.when(F.col("dead_letter"), F.col("body"))).drop("body").persist()
+    try:
+        write_batch(parsed.drop("_corrupt_record"), f"{out}/rows", batch_id)
+        write_batch(parsed.filter("dead_letter").select("_source_file", "line_no", "_corrupt_record"), f"{out}/dead_letters", batch_id)
+    finally:
+        parsed.unpersist()
 
 
 def start_json_stream(
