@@ -47,9 +47,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, checked by decoding them."""
-    path = vocabulary_path()
-    found = docs.withColumn("ids", bpe.encode(F.col("text"), path))
-    same = bpe.decode(F.col("ids"), path).eqNullSafe(F.coalesce("text", F.lit("")))
+    found = docs.withColumn("trip", bpe.round_trip(F.col("text"), vocabulary_path())).select("*", "trip.*")
+    same = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
     return found.select("doc_id", "source", "lang", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
 
 

@@ -72,6 +72,15 @@ def test_byte_level_tokens_equal_the_library(rows, texts, folder):
         assert row.back == (texts[row.doc_id] or "")
 
 
+def test_one_worker_encodes_and_decodes(rows, folder, capsys):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    trip = rows.withColumn("trip", bpe.round_trip(F.col("text"), path)).select("doc_id", "trip.*")
+    apart = rows.select("doc_id", bpe.encode(F.col("text"), path).alias("ids")).withColumn("decoded", bpe.decode(F.col("ids"), path))
+    assert sorted(trip.collect()) == sorted(apart.collect())
+    trip.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_documents_keep_their_texts(spark, data_dir, folder):
     tables = os.path.join(data_dir, "odd")
     texts = spark.read.parquet(f"{tables}/documents.parquet").select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("decoded_sha256"))
