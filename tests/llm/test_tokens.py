@@ -81,6 +81,15 @@ def test_one_worker_encodes_and_decodes(rows, folder, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(folder, monkeypatch):
+    encoder, worked_on = bpe.Encoder(bpe.Vocabulary(os.path.join(folder, "byte_bpe_50k.json"))), []
+    encode_word = encoder.vocabulary.encode_word
+    monkeypatch.setattr(encoder.vocabulary, "encode_word", lambda word: worked_on.append(word) or encode_word(word))
+    monkeypatch.setattr(bpe, "REMEMBERED", 4)
+    encoder.encode(" zyxwv, zyxwv. zyxwv zyxwv; zyxwv")
+    assert worked_on.count(" zyxwv") == 1
+
+
 def test_documents_keep_their_texts(spark, data_dir, folder):
     tables = os.path.join(data_dir, "odd")
     texts = spark.read.parquet(f"{tables}/documents.parquet").select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("decoded_sha256"))
