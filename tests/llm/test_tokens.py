@@ -81,6 +81,16 @@ def test_one_worker_encodes_and_decodes(rows, folder, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_one_worker_makes_pieces_digests_and_texts(rows, folder, capsys):
+    path = os.path.join(folder, "piece_bpe_32k.model")
+    trip = rows.withColumn("trip", piece_bpe.round_trip(F.col("text"), path)).select("doc_id", "trip.*")
+    apart = rows.select("doc_id", piece_bpe.encode(F.col("text"), path).alias("ids"))
+    apart = apart.select("*", piece_bpe.ids_digest(F.col("ids")).alias("ids_sha256"), piece_bpe.decode(F.col("ids"), path).alias("decoded"))
+    assert sorted(trip.collect()) == sorted(apart.collect())
+    trip.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_a_word_is_encoded_once_whatever_follows_it(folder, monkeypatch):
     encoder, worked_on = bpe.Encoder(bpe.Vocabulary(os.path.join(folder, "byte_bpe_50k.json"))), []
     encode_word = encoder.vocabulary.encode_word
