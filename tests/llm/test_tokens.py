@@ -100,6 +100,19 @@ def test_a_word_is_encoded_once_whatever_follows_it(folder, monkeypatch):
     assert worked_on.count(" zyxwv") == 1
 
 
+def test_new_words_are_encoded_together(texts, folder, monkeypatch):
+    encoder = bpe.Encoder(bpe.Vocabulary(os.path.join(folder, "byte_bpe_50k.json")))
+    known = [text or "" for text in texts if len(text or "") < 1000]
+    alone = [encoder.encode(text) for text in known]
+    encoder = bpe.Encoder(encoder.vocabulary)
+    monkeypatch.setattr(bpe, "REMEMBERED", 50)
+    one_by_one = []
+    encode_word = encoder.vocabulary.encode_word
+    monkeypatch.setattr(encoder.vocabulary, "encode_word", lambda word: one_by_one.append(word) or encode_word(word))
+    assert [found for i in range(0, len(known), 40) for found in encoder.encode_all(known[i : i + 40])] == alone
+    assert all(len(word) > bpe.SHORT / 2 for word in one_by_one) and len(one_by_one) < len(known) / 10
+
+
 def test_documents_keep_their_texts(spark, data_dir, folder):
     tables = os.path.join(data_dir, "odd")
     texts = spark.read.parquet(f"{tables}/documents.parquet").select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("decoded_sha256"))
