@@ -69,6 +69,45 @@ def test_a_rewrite_that_stopped_is_finished(spark, scratch_dir):
     assert sorted(r.n for r in after.read("t").collect()) == [0, 1]
 
 
+def test_rewritten_rows_are_written_once(spark, scratch_dir):
+    written = []
+
+    class CountingWarehouse(Warehouse):
+        def write(self, df, name, **options):
+            written.append((name, df.count()))
+            super().write(df, name, **options)
+
+    wh = CountingWarehouse(spark, scratch_dir)
+    wh.write(spark.range(1000).toDF("n"), "t")
+    written.clear()
+    wh.rewrite("t", lambda rows: rows.filter("n >= 100"))
+    assert sum(count for name, count in written if not name.startswith("_rewrites/")) == 900
+    assert wh.read("t").agg({"n": "min"}).first()[0] == 100 and wh.read("t").count() == 900
+    assert not wh.exists("_next/t")
+
+
+def test_files_that_a_stopped_rewrite_left_are_moved(spark, scratch_dir):
+    class Stopped(Exception):
+        pass
+
+    class StoppingWarehouse(Warehouse):
+        def _move_files(self, source, target):
+            raise Stopped
+
+    wh = StoppingWarehouse(spark, scratch_dir)
+    wh.write(spark.range(10).toDF("n"), "t")
+    with pytest.raises(Stopped):
+        wh.rewrite("t", lambda rows: rows.filter("n < 3"))
+    after = Warehouse(spark, scratch_dir)
+    after.rewrite("t", lambda rows: rows.filter("n > 0"))
+    assert sorted(r.n for r in after.read("t").collect()) == [1, 2]
+    with pytest.raises(Stopped):
+        wh.rewrite("t", lambda rows: rows.filter("n > 1"))
+    after.write(spark.range(5).toDF("n"), "t")
+    after.finish_rewrite("t")
+    assert sorted(r.n for r in after.read("t").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_recovered_orders_are_added_once(run):
     passed = run.read(P.PASSED).count()
     found = normalize(A.resolve_duplicates(run, P.DEFAULT_RUN_ID, P.DEFAULT_RUN_TS).collect())
